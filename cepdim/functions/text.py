@@ -127,4 +127,4 @@ def is_int_text(c: Column | str) -> Column:
     Spaces anywhere make it fail. NULL gives NULL.
     """
     v = _col(c)
-    return v.rlike(r"^[+-]?[0-9]+\z") & F.try_cast(v, "int").isNotNull()
+    return v.rlike(r"^[+-]?[0-9]+\z") & v.try_cast("int").isNotNull()

@@ -30,7 +30,9 @@ def _check_salt(salt: str | None) -> str:
     return salt
 
 
-def token_function(salt: str) -> Callable[[str | None], str | None]:
+def token_function(
+    salt: str, empty_as_null: bool = True
+) -> Callable[[str | None], str | None]:
     """Plain Python version of the token, for one value at a time."""
     import base64
     import hashlib
@@ -38,7 +40,7 @@ def token_function(salt: str) -> Callable[[str | None], str | None]:
     salt_bytes = _check_salt(salt).encode("utf-16-le")
 
     def token(value: str | None) -> str | None:
-        if value is None or value == "":
+        if value is None or (empty_as_null and value == ""):
             return None
         digest = hashlib.pbkdf2_hmac(
             "sha1", value.encode("utf-8"), salt_bytes, ITERATIONS, KEY_BYTES
@@ -48,7 +50,7 @@ def token_function(salt: str) -> Callable[[str | None], str | None]:
     return token
 
 
-def _token_udf(salt: str):
+def _token_udf(salt: str, empty_as_null: bool):
     salt_bytes = _check_salt(salt).encode("utf-16-le")
     iterations, key_bytes, chars = ITERATIONS, KEY_BYTES, TOKEN_CHARS
 
@@ -60,7 +62,8 @@ def _token_udf(salt: str):
 
         import pandas as pd
 
-        distinct = values[values.notna() & (values != "")].unique()
+        keep = values.notna() & (values != "") if empty_as_null else values.notna()
+        distinct = values[keep].unique()
         lookup = {
             v: base64.b64encode(
                 hashlib.pbkdf2_hmac("sha1", v.encode("utf-8"), salt_bytes, iterations, key_bytes)
@@ -72,10 +75,11 @@ def _token_udf(salt: str):
     return F.pandas_udf(tokens, "string")
 
 
-def street_token(c: Column | str, salt: str) -> Column:
-    """Token column of a text column; NULL and '' give NULL.
+def street_token(c: Column | str, salt: str, empty_as_null: bool = True) -> Column:
+    """Token column of a text column; NULL gives NULL, and so does '' by default.
 
-    The salt is required and has no default.
+    The salt is required and has no default. ``empty_as_null=False`` hashes
+    '' like any other text.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return _token_udf(salt)(col)
+    return _token_udf(salt, empty_as_null)(col)

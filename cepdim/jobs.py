@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import EXACT, FOLDED
-from cepdim.plans import addresses
-from cepdim.sources.tables import read_sources
+from cepdim.plans import addresses, diagnostics, dimension
+from cepdim.sources.delimited import parse_files
+from cepdim.sources.tables import conform_types, read_sources, read_table
 
 
 def consolidate_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,3 +50,106 @@ def large_user_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 def postal_unit_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The postal-unit part of the merge on its own."""
     return addresses.postal_unit_addresses(read_sources(spark, source_dir), FOLDED)
+
+
+# Checks on the sources and the merge.
+
+
+def hidden_fallback_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fallback records hidden by a street with the same code."""
+    return diagnostics.hidden_fallback_codes(read_sources(spark, source_dir))
+
+
+def unmatched_street_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streets whose city or neighbourhood lookup finds nothing."""
+    return diagnostics.unmatched_street_lookups(read_sources(spark, source_dir))
+
+
+def ambiguous_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City and neighbourhood keys carried by several lookup rows."""
+    return diagnostics.ambiguous_lookup_keys(read_sources(spark, source_dir))
+
+
+def malformed_postal_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source records whose code is not exactly eight digits."""
+    return diagnostics.malformed_postal_codes(read_sources(spark, source_dir))
+
+
+def latest_street_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most recently updated street rows of every code, ties kept."""
+    return diagnostics.latest_street_per_code(read_sources(spark, source_dir))
+
+
+def folded_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address rows that differ only in case or trailing spaces, and the kept spelling."""
+    exact = addresses.consolidate(read_sources(spark, source_dir), EXACT)
+    return diagnostics.folded_duplicate_groups(exact)
+
+
+def codes_with_several_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes with more than one row in the merged address list."""
+    merged = addresses.consolidate(read_sources(spark, source_dir), FOLDED)
+    return diagnostics.codes_with_several_rows(merged)
+
+
+def approx_distinct_codes_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct street codes per state."""
+    return diagnostics.approx_distinct_codes_by_state(read_sources(spark, source_dir))
+
+
+# Reading and typing the sources.
+
+
+def read_source_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The street table as stored, read with its declared schema."""
+    return read_table(spark, source_dir, "log_logradouro")
+
+
+def staged_postal_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The postal-unit table in staging types (ids as text, long text refused)."""
+    return conform_types(read_table(spark, source_dir, "log_unid_oper"))
+
+
+# Delivered ';' files.
+
+
+def audit_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines that do not split into the eight dimension fields."""
+    lines = read_table(spark, source_dir, "export_lines")
+    return audit_field_count(lines).select("line_no", "file_name", "line", "field_count")
+
+
+def load_postal_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered ';' files parsed into typed columns; malformed files left out whole."""
+    loaded, _ = parse_files(read_table(spark, source_dir, "export_lines"))
+    return loaded
+
+
+# The published dimension.
+
+
+def build_postal_dimension(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """The rows the published dimension holds, tokens made with ``salt``."""
+    merged = addresses.consolidate(read_sources(spark, source_dir), FOLDED)
+    return dimension.build_dimension(merged, salt)
+
+
+def street_label_tokens(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """The token of every distinct street label."""
+    return dimension.street_label_tokens(read_sources(spark, source_dir), salt)
+
+
+def token_mismatches(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """Published tokens checked against tokens recomputed with the owner's salt."""
+    return dimension.token_mismatches(read_table(spark, source_dir, "dim_postal"), salt)
+
+
+def dimension_change_set(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """Rows to add to and remove from the published dimension to reach a new build."""
+    old = read_table(spark, source_dir, "dim_postal")
+    return dimension.dimension_change_set(old, build_postal_dimension(spark, source_dir, salt))
+
+
+def unexportable_dimension_rows(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """Built rows the legacy ';' export cannot carry, with the reason."""
+    return dimension.unexportable_rows(build_postal_dimension(spark, source_dir, salt))
