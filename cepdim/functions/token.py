@@ -24,7 +24,8 @@ KEY_BYTES = 16
 TOKEN_CHARS = 20
 
 
-def _check_salt(salt: str | None) -> str:
+def check_salt(salt: str | None) -> str:
+    """The salt itself; fails when it is missing or empty."""
     if salt is None or not isinstance(salt, str) or salt == "":
         raise ValueError("a non-empty salt is required to compute street tokens")
     return salt
@@ -37,7 +38,7 @@ def token_function(
     import base64
     import hashlib
 
-    salt_bytes = _check_salt(salt).encode("utf-16-le")
+    salt_bytes = check_salt(salt).encode("utf-16-le")
 
     def token(value: str | None) -> str | None:
         if value is None or (empty_as_null and value == ""):
@@ -51,7 +52,7 @@ def token_function(
 
 
 def _token_udf(salt: str, empty_as_null: bool):
-    salt_bytes = _check_salt(salt).encode("utf-16-le")
+    salt_bytes = check_salt(salt).encode("utf-16-le")
     iterations, key_bytes, chars = ITERATIONS, KEY_BYTES, TOKEN_CHARS
 
     # Defined inside this factory so that it is shipped to the Python workers

@@ -8,6 +8,7 @@ list plus tokens) are put together here from the ``.sql`` files.
 from __future__ import annotations
 
 from cepdim.plans import sql_text, with_relations
+from cepdim.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 SOURCES = "cepdim.sources"
 
@@ -101,3 +102,44 @@ def staged_postal_units() -> str:
 
 def stored_streets() -> str:
     return sql_text("stored_streets", SOURCES)
+
+
+def backed_up_dimension() -> str:
+    return sql_text("backed_up_dimension")
+
+
+def latest_staged_streets() -> str:
+    return sql_text("latest_staged_streets")
+
+
+def newest_month_dimension() -> str:
+    return with_relations(
+        sql_text("newest_month_dimension"), [("postal_file_lines", postal_file_lines())]
+    )
+
+
+def legacy_export_lines(salt: str) -> str:
+    return with_relations(
+        sql_text("legacy_export_lines", SOURCES),
+        [("published_dimension", published_dimension(salt))],
+    )
+
+
+def quoted_records() -> str:
+    return sql_text("quoted_records", SOURCES)
+
+
+def staging_summary() -> str:
+    """Per source column: its staged type, non-NULL values and the table's rows."""
+    kept = {"int", "string", "boolean", "double", "timestamp", "timestamp_ntz"}
+    selects = []
+    for table in SOURCE_TABLES:
+        for f in SOURCE_SCHEMAS[table].fields:
+            staged = f.dataType.simpleString()
+            staged = staged if staged in kept else "string"
+            selects.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"'{staged}' AS staged_type, count({f.name}) AS non_null, count(*) AS rows "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(selects)

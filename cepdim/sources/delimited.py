@@ -122,6 +122,30 @@ def write_quoted(
     )
 
 
+def read_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads quoted ';' records back into the eight typed dimension columns.
+
+    Quoted fields may hold ';', '"' (doubled) and line breaks; an empty
+    unquoted field is NULL and a quoted '' stays ''. A value made only of
+    U+0000 would read back as NULL.
+    """
+    return spark.read.csv(
+        folder,
+        schema=DIMENSION_SCHEMA,
+        sep=DELIMITER,
+        quote='"',
+        escape='"',
+        multiLine=True,
+        lineSep=LINE_SEPARATOR,
+        header=False,
+        nullValue="\u0000",
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        mode="FAILFAST",
+    )
+
+
 def parse_files(
     lines: DataFrame,
     file_name: str = "file_name",
