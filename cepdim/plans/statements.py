@@ -143,3 +143,16 @@ def staging_summary() -> str:
                 f"FROM {table}"
             )
     return "\nUNION ALL\n".join(selects)
+
+
+def streamed_street_tokens(salt: str) -> str:
+    """Every street row's id, label and token (one row per street row)."""
+    label = "replace(coalesce(tlo_tx, '') || ' ' || coalesce(log_no, ''), ';', ',')"
+    return with_relations(
+        f"SELECT s.log_nu, {label} AS rua, t.token AS rua_hash "
+        f"FROM log_logradouro s JOIN salted_tokens t ON t.v = {label}",
+        [
+            ("token_input", f"SELECT DISTINCT {label} AS v FROM log_logradouro"),
+            ("salted_tokens", salted_tokens(salt)),
+        ],
+    )
