@@ -251,6 +251,7 @@ def refresh_dimension(
             buckets=built["buckets"],
             part=(built["part"], built["rows"]),
         )
+    stop("replace")
     _mark(spark, run_dir, "replace")
     return store.read(spark, dimension_table)
 

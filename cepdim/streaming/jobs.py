@@ -71,13 +71,21 @@ def load_export_files(
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
-    """The six source streams as one stream of (table, row as JSON)."""
+    """The six source streams as one stream of (table, row as JSON).
+
+    The sources are always unioned in the same table order: the checkpoint
+    tracks each source by its position, so a restart must rebuild the same
+    order whatever order the caller's mapping has.
+    """
+    missing = [name for name in SOURCE_TABLES if name not in streams]
+    if missing:
+        raise ValueError(f"streams missing for {missing}")
     parts = [
-        df.select(
+        streams[name].select(
             F.lit(name).alias("table"),
-            F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("row"),
+            F.to_json(F.struct(*streams[name].columns), JSON_OPTIONS).alias("row"),
         )
-        for name, df in streams.items()
+        for name in SOURCE_TABLES
     ]
     out = parts[0]
     for p in parts[1:]:
