@@ -89,19 +89,20 @@ def exclude_covered(
     filter them first with :func:`with_code` where they must go.
 
     Written as a semi-join reduction followed by an anti join: the covering
-    table (large: every street) is only probed against the distinct keys of
-    ``df`` (small: the fallback records), so when those keys are small Spark
-    broadcasts them and the large table is never shuffled; the covered keys
-    that come out are at most as many as ``df``'s keys.
+    table (large: every street) is only probed against the keys of ``df``
+    (small: the fallback records), so when those keys are small Spark
+    broadcasts them and the large table is never shuffled; only covering
+    rows whose key ``df`` has come out, and the anti join runs on those.
+    Repeated keys are harmless on either build side, so neither side is
+    de-duplicated first (that would add a shuffle).
     """
     k = "__code"
     left = df.withColumn(k, comparison_key(key, compare))
-    wanted = left.select(k).where(F.col(k).isNotNull()).distinct()
+    wanted = left.select(k).where(F.col(k).isNotNull())
     covered = (
         covering.select(comparison_key(covering_key, compare).alias(k))
         .where(F.col(k).isNotNull())
         .join(wanted, k, "left_semi")
-        .distinct()
     )
     return left.join(covered, k, "left_anti").drop(k)
 

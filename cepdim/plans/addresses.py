@@ -73,7 +73,6 @@ def _streets_enriched(tables: Tables, compare: str) -> DataFrame:
         on={"bai_nu_ini": "bai_nu", "ufe_sg": "ufe_sg"},
         take={"bairro": "bai_no"},
         folded=folded,
-        distinct_matches=True,
     )
     with_city = enrich(
         with_hood,
@@ -81,7 +80,6 @@ def _streets_enriched(tables: Tables, compare: str) -> DataFrame:
         on={"loc_nu": "loc_nu", "ufe_sg": "ufe_sg"},
         take={"cod_cidade": "loc_nu", "cidade": "loc_no"},
         folded=folded,
-        distinct_matches=True,
     )
     return _address(
         with_city,
@@ -147,7 +145,6 @@ def _fallback_addresses(tables: Tables, kinds: tuple[str, ...], compare: str) ->
             tables["log_localidade"],
             on={"city_key": "loc_nu"},
             take={"matched_cidade": "loc_no"},
-            distinct_matches=True,
         )
     else:
         rows = rows.withColumn("matched_cidade", _null_text())
@@ -157,7 +154,6 @@ def _fallback_addresses(tables: Tables, kinds: tuple[str, ...], compare: str) ->
             tables["log_bairro"],
             on={"bai_key": "bai_nu"},
             take={"bairro": "bai_no"},
-            distinct_matches=True,
         )
     else:
         rows = rows.withColumn("bairro", _null_text())

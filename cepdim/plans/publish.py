@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -309,13 +310,17 @@ def apply_changes(
     if info is None or not info.bucket_by:
         publish_dimension(new_rows, dimension_table, tag=tag)
         return store.read(spark, dimension_table)
-    new_rows = new_rows.select(*DIMENSION_COLUMNS)
-    old = store.read(spark, dimension_table)
-    changes = dimension.dimension_change_set(old, new_rows)
-    touched = changes.select(store.bucket_of(info.bucket_by, info.buckets).alias("b")).distinct()
-    affected = [r["b"] for r in touched.collect()]
-    if affected:
-        store.rewrite_buckets(new_rows, dimension_table, affected, tag=tag)
+    # Computed once: the change set and the rewrite both read these rows.
+    new_rows = new_rows.select(*DIMENSION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old = store.read(spark, dimension_table)
+        changes = dimension.dimension_change_set(old, new_rows)
+        bucket = store.bucket_of(info.bucket_by, info.buckets)
+        affected = [r["b"] for r in changes.select(bucket.alias("b")).distinct().collect()]
+        if affected:
+            store.rewrite_buckets(new_rows, dimension_table, affected, tag=tag)
+    finally:
+        new_rows.unpersist()
     return store.read(spark, dimension_table)
 
 

@@ -26,8 +26,12 @@ from cepdim.sources import paths, store
 from cepdim.sources.delimited import parse_files
 from cepdim.streaming.sources import run_available
 
-# Buckets of a maintained address list (by a hash of the whole row).
+# Buckets of a maintained address list, by a hash of the folded postal code.
 ADDRESS_BUCKETS = 64
+# The key that keeps every row of one postal code (compared folded) together.
+CODE_KEY = "lower(rtrim(cep))"
+# Tables whose rows carry a postal code and become address rows.
+CODED_TABLES = ("log_logradouro", "log_localidade", "log_cpc", "log_grande_usuario", "log_unid_oper")
 # Rows travel between the union and the batch as JSON; keep microseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -99,16 +103,25 @@ def maintain_consolidation(
     result_table: str,
     checkpoint_dir: str,
     compare: str = FOLDED,
+    buckets: int = ADDRESS_BUCKETS,
 ) -> None:
     """Keeps the merged address list current as rows of the six sources arrive.
 
-    Each micro-batch appends its rows to the accumulated source tables under
-    ``state_root``, then merges the accumulated tables and applies the
-    difference to ``result_table``: only buckets whose rows changed are
-    rewritten, in one commit. A fallback row emitted earlier therefore goes
-    once a street with its code arrives, and a street that arrives before its
-    city ends with the city's name. The result does not depend on arrival
-    order, and a restart resumes from the checkpoint and the tables.
+    The merged rows of one postal code (compared folded) depend only on the
+    street and fallback rows with that code and on the city and
+    neighbourhood rows their ids point to. So each micro-batch:
+
+    1. appends its rows to the accumulated source tables under ``state_root``;
+    2. finds the codes it touches: the codes of its own coded rows, and the
+       codes of accumulated rows whose city or neighbourhood id it delivers;
+    3. merges again only the coded rows in those codes' buckets (lookups in
+       full) and rewrites just those buckets of ``result_table`` in one
+       commit.
+
+    A fallback row emitted earlier goes once a street with its code arrives,
+    a street that arrives before its city ends with the city's name, and the
+    result does not depend on arrival order. Batches are committed under
+    their id, so a restart from the checkpoint neither loses nor repeats one.
     """
     spark = next(iter(streams.values())).sparkSession
     state = {name: paths.join(state_root, name) for name in SOURCE_TABLES}
@@ -119,42 +132,66 @@ def maintain_consolidation(
         store.replace(
             spark.createDataFrame([], ADDRESS_SCHEMA),
             result_table,
-            bucket_by=list(ADDRESS_COLUMNS),
-            buckets=ADDRESS_BUCKETS,
+            bucket_by=[CODE_KEY],
+            buckets=buckets,
         )
+    result_buckets = store.version_info(spark, result_table).buckets
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        arrived = {}
         for name in SOURCE_TABLES:
-            schema = SOURCE_SCHEMAS[name]
             rows = batch.where(F.col("table") == name).select(
-                F.from_json("row", schema, JSON_OPTIONS).alias("r")
+                F.from_json("row", SOURCE_SCHEMAS[name], JSON_OPTIONS).alias("r")
             )
-            store.append(rows.select("r.*"), state[name], tag=tag)
+            arrived[name] = rows.select("r.*")
+            store.append(arrived[name], state[name], tag=tag)
+        if store.find_tag(spark, result_table, tag) is not None:
+            return
         tables = {n: store.read(spark, state[n]) for n in SOURCE_TABLES}
-        merged = addresses.consolidate(tables, compare)
-        _apply_address_changes(spark, merged, result_table, tag)
+        codes = touched_codes(tables, arrived)
+        bucket = store.bucket_of(["k"], result_buckets)
+        affected = [r["b"] for r in codes.select(bucket.alias("b")).distinct().collect()]
+        if not affected:
+            return
+        in_affected = store.bucket_of([CODE_KEY], result_buckets).isin(affected)
+        restricted = {
+            n: (df.where(in_affected) if n in CODED_TABLES else df) for n, df in tables.items()
+        }
+        merged = addresses.consolidate(restricted, compare)
+        store.rewrite_buckets(merged, result_table, affected, tag=tag)
 
     run_available(tagged_union(streams).writeStream.foreachBatch(each_batch), checkpoint_dir)
 
 
-def _apply_address_changes(spark: SparkSession, merged: DataFrame, table: str, tag: str) -> None:
-    info = store.version_info(spark, table)
-    if store.find_tag(spark, table, tag) is not None:
-        return
-    cols = list(ADDRESS_COLUMNS)
-    old = store.read(spark, table)
-    changed = _counts_differ(old, merged, cols)
-    touched = changed.select(store.bucket_of(info.bucket_by, info.buckets).alias("b")).distinct()
-    affected = [r["b"] for r in touched.collect()]
-    if affected:
-        store.rewrite_buckets(merged, table, affected, tag=tag)
-
-
-def _counts_differ(old: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
-    tagged = old.select(*cols, F.lit(1).alias("__o"), F.lit(0).alias("__n")).unionByName(
-        new.select(*cols, F.lit(0).alias("__o"), F.lit(1).alias("__n"))
-    )
-    counts = tagged.groupBy(*cols).agg(F.sum("__o").alias("o"), F.sum("__n").alias("n"))
-    return counts.where(F.col("o") != F.col("n"))
+def touched_codes(tables: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> DataFrame:
+    """Folded codes whose merged rows may change with the arrived rows.
 
+    The arrived rows' own codes, plus the codes of accumulated rows that
+    point at an arrived city id or neighbourhood id (their lookups change).
+    The id sets are the batch's, so the probes are semi joins against small
+    sides.
+    """
+    k = F.expr(CODE_KEY).alias("k")
+    parts = [arrived[n].select(k) for n in CODED_TABLES]
+    city_ids = arrived["log_localidade"].select(F.col("loc_nu").alias("__id")).distinct()
+    hood_ids = arrived["log_bairro"].select(F.col("bai_nu").alias("__id")).distinct()
+    for name, id_col in (
+        ("log_logradouro", "loc_nu"),
+        ("log_cpc", "loc_nu"),
+        ("log_grande_usuario", "loc_nu"),
+        ("log_unid_oper", "loc_nu"),
+    ):
+        df = tables[name]
+        parts.append(df.join(city_ids, df[id_col] == city_ids["__id"], "left_semi").select(k))
+    for name, id_col in (
+        ("log_logradouro", "bai_nu_ini"),
+        ("log_grande_usuario", "bai_nu"),
+        ("log_unid_oper", "bai_nu"),
+    ):
+        df = tables[name]
+        parts.append(df.join(hood_ids, df[id_col] == hood_ids["__id"], "left_semi").select(k))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
