@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,16 @@ def stage_sources(
     replaced, each in one commit. Returns one row per staged column:
     table_name, column_name, staged_type, non_null and rows.
     """
-    staged = {}
-    for name in names:
+    def write(name: str):
         df = conform_types(read_table(spark, source_dir, name))
         table = paths.join(staging_root, name)
         done = store.find_tag(spark, table, tag) if tag else None
-        staged[name] = (df, None if done else store.write_part(df, table))
+        return df, None if done else store.write_part(df, table)
+
+    # The six writes are independent Spark jobs; submitting them together
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        staged = dict(zip(names, pool.map(write, names)))
     for name, (df, part) in staged.items():
         if part is not None:
             store.replace(df, paths.join(staging_root, name), tag=tag, part=part)

@@ -48,12 +48,26 @@ def read_table(
 ) -> DataFrame:
     """Reads one exported table with its declared schema.
 
-    ``fmt`` is any Spark file format; for ``csv`` the declared schema keeps
-    codes as text. Column names are lower case.
+    ``fmt`` is any Spark file format (``parquet`` reads ``<name>.parquet``,
+    others read ``<name>``); for ``csv`` the declared schema keeps codes as
+    text. ``fmt="jdbc"`` reads the table ``name`` of the database in
+    ``options`` (``url`` and credentials; ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions`` split the read) and
+    casts it to the declared schema, since the JDBC reader takes no schema.
+    ``source_dir`` is unused then. Column names are lower case.
     """
     schema = schema or TABLE_SCHEMAS.get(name)
     if schema is None:
         raise ValueError(f"no declared schema for table {name!r}")
+    if fmt == "jdbc":
+        df = spark.read.format("jdbc").options(**(options or {})).option("dbtable", name).load()
+        by_lower = {c.lower(): c for c in df.columns}
+        return df.select(
+            *[
+                F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name.lower())
+                for f in schema.fields
+            ]
+        )
     reader = spark.read.schema(schema).options(**(options or {}))
     path = table_path(source_dir, name) if fmt == "parquet" else f"{source_dir.rstrip('/')}/{name}"
     df = reader.format(fmt).load(path)

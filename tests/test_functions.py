@@ -142,3 +142,17 @@ def test_conform_types(spark):
     long = spark.createDataFrame([("x" * 256,)], "text string")
     with pytest.raises(Exception):
         conform_types(long).collect()
+
+
+def test_read_table_csv_keeps_codes_as_text(spark, workdir):
+    import os
+
+    from cepdim.sources.tables import read_table
+
+    folder = os.path.join(workdir, "log_cpc")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as f:
+        f.write("7;SP;1;Caixa;Rua X;01234567\n8;SP;2;Caixa;;00000001\n")
+    df = read_table(spark, workdir, "log_cpc", fmt="csv", options={"sep": ";"})
+    assert [r["cep"] for r in df.orderBy("cpc_nu").collect()] == ["01234567", "00000001"]
+    assert df.schema["cpc_nu"].dataType.simpleString() == "bigint"
