@@ -65,15 +65,18 @@ def enrich(
     def key(c: str, left_name: str) -> Column:
         return fold(F.col(c)) if left_name in folded else F.col(c)
 
+    # NULL keys never satisfy the equality; Spark adds the NOT NULL filters
+    # on both sides of an equi-join itself.
     right = lookup.select(
         *[key(r, l).alias(k) for (l, r), k in zip(pairs, right_keys)],
         *[F.col(src).alias(out) for out, src in take.items()],
-    ).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in right_keys]))
+    )
     if distinct_matches:
         right = right.distinct()
     left = df.select("*", *[key(l, l).alias(k) for (l, _), k in zip(pairs, left_keys)])
     cond = [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)]
-    return left.join(right, cond, "left").drop(*left_keys, *right_keys)
+    keep = [left[c] for c in df.columns] + [right[out] for out in take]
+    return left.join(right, cond, "left").select(*keep)
 
 
 def exclude_covered(
@@ -97,14 +100,12 @@ def exclude_covered(
     de-duplicated first (that would add a shuffle).
     """
     k = "__code"
-    left = df.withColumn(k, comparison_key(key, compare))
-    wanted = left.select(k).where(F.col(k).isNotNull())
-    covered = (
-        covering.select(comparison_key(covering_key, compare).alias(k))
-        .where(F.col(k).isNotNull())
-        .join(wanted, k, "left_semi")
+    left = df.select("*", comparison_key(key, compare).alias(k))
+    wanted = left.select(k)
+    covered = covering.select(comparison_key(covering_key, compare).alias(k)).join(
+        wanted, k, "left_semi"
     )
-    return left.join(covered, k, "left_anti").drop(k)
+    return left.join(covered, k, "left_anti").select(*df.columns)
 
 
 def distinct_rows(

@@ -147,13 +147,13 @@ def _step_done(spark: SparkSession, run_dir: str, step: str) -> dict | None:
     marker = paths.join(run_dir, f"{step}.json")
     if not paths.exists(spark, marker):
         return None
-    return json.loads(store._read_text(spark, marker))
+    return json.loads(paths.read_text(spark, marker))
 
 
 def _mark(spark: SparkSession, run_dir: str, step: str, **facts) -> None:
     marker = paths.join(run_dir, f"{step}.json")
     if not paths.exists(spark, marker):
-        store._create_exclusive(spark, marker, json.dumps(facts))
+        paths.create_exclusive(spark, marker, json.dumps(facts))
 
 
 def refresh_dimension(

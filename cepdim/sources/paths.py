@@ -3,6 +3,8 @@ store Spark can write (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Files a Spark writer leaves in an output folder besides its data parts.
@@ -44,5 +46,40 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         )
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file (a commit or progress record)."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_exclusive(spark: SparkSession, path: str, text: str, taken=None) -> None:
+    """Writes a small text file that must not exist yet; it appears whole.
+
+    The text goes to a hidden temporary file beside it first and is renamed
+    into place. Fails when the file exists, or when ``taken()`` says another
+    writer got there first.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target) or (taken is not None and taken()) or not fs.rename(tmp, target):
+        raise FileExistsError(f"{path} was already written by another writer")
+
+
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])

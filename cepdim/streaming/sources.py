@@ -14,11 +14,6 @@ from cepdim.schemas import TABLE_SCHEMAS
 from cepdim.sources import paths
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, hpath = paths._fs_and_path(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def stream_table(
     spark: SparkSession,
     source_dir: str,
@@ -34,7 +29,7 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder = paths.join(source_dir, f"{name}.parquet")
-    if _is_dir(spark, folder):
+    if paths.is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
