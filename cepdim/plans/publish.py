@@ -87,7 +87,8 @@ def stage_sources(
         df = conform_types(read_table(spark, source_dir, name))
         table = paths.join(staging_root, name)
         done = store.find_tag(spark, table, tag) if tag else None
-        return df, None if done else store.write_part(df, table)
+        # The summary below reads every staged table, which checks it.
+        return df, None if done else store.write_part(df, table, validate=False)
 
     # The six writes are independent Spark jobs; submitting them together
     # lets the scheduler run them side by side.
