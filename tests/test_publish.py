@@ -140,3 +140,32 @@ def test_restore_puts_back_old_rows(spark, workdir, old_dim):
     dim, backup = setup_tables(spark, workdir)
     publish.refresh_dimension(spark, SF, dim, SALT, backup_table=backup, run_id="r1")
     assert rows(publish.restore_from_backup(spark, backup, dim, "r1")) == old_dim
+
+
+def test_failed_staging_changes_nothing(spark, workdir, old_dim):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # A copy of the sources in which one neighbourhood name is made too long
+    # for staging (made up for the test).
+    sources = os.path.join(workdir, "sources")
+    shutil.copytree(SF, sources)
+    table = pq.read_table(os.path.join(SF, "log_bairro.parquet"))
+    names = table.column("bai_no").to_pylist()
+    names[0] = "x" * 256
+    table = table.set_column(table.schema.get_field_index("bai_no"), "bai_no", pa.array(names))
+    os.chmod(os.path.join(sources, "log_bairro.parquet"), 0o644)
+    pq.write_table(table, os.path.join(sources, "log_bairro.parquet"))
+    dim, backup = setup_tables(spark, workdir)
+    staging = os.path.join(workdir, "staging")
+    publish.stage_sources(spark, SF, staging)
+    staged_before = {n: store.versions(spark, os.path.join(staging, n)) for n in os.listdir(staging)}
+    with pytest.raises(Exception):
+        publish.refresh_dimension(
+            spark, sources, dim, SALT, backup_table=backup, staging_root=staging, run_id="bad"
+        )
+    assert rows(store.read(spark, dim)) == old_dim
+    after = {n: store.versions(spark, os.path.join(staging, n)) for n in os.listdir(staging)}
+    assert after == staged_before
