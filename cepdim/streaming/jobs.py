@@ -30,6 +30,8 @@ from cepdim.streaming.sources import run_available
 ADDRESS_BUCKETS = 64
 # The key that keeps every row of one postal code (compared folded) together.
 CODE_KEY = "lower(rtrim(cep))"
+# An accumulated table is compacted into one part once it has more parts.
+COMPACT_AFTER_PARTS = 32
 # Tables whose rows carry a postal code and become address rows.
 CODED_TABLES = ("log_logradouro", "log_localidade", "log_cpc", "log_grande_usuario", "log_unid_oper")
 # Rows travel between the union and the batch as JSON; keep microseconds.
@@ -118,6 +120,9 @@ def maintain_consolidation(
        full) and rewrites just those buckets of ``result_table`` in one
        commit.
 
+    An accumulated table that has gathered many parts (one per batch) is
+    compacted into one, so reads stay cheap as batches pile up.
+
     A fallback row emitted earlier goes once a street with its code arrives,
     a street that arrives before its city ends with the city's name, and the
     result does not depend on arrival order. Batches are committed under
@@ -146,6 +151,8 @@ def maintain_consolidation(
             )
             arrived[name] = rows.select("r.*")
             store.append(arrived[name], state[name], tag=tag)
+            if len(store.version_info(spark, state[name]).parts) > COMPACT_AFTER_PARTS:
+                store.compact(spark, state[name], tag=f"compact-{batch_id}")
         if store.find_tag(spark, result_table, tag) is not None:
             return
         tables = {n: store.read(spark, state[n]) for n in SOURCE_TABLES}
