@@ -1,6 +1,7 @@
 """Column expressions used by the postal jobs."""
 
 from cepdim.functions.text import (
+    clean_line,
     empty_to_null,
     field_count,
     fold,
@@ -15,15 +16,17 @@ from cepdim.functions.text import (
     to_line,
     to_quoted_line,
 )
-from cepdim.functions.token import street_token, token_function
+from cepdim.functions.token import pseudonymize, street_token, token_function
 
 __all__ = [
+    "clean_line",
     "empty_to_null",
     "field_count",
     "fold",
     "has_line_break",
     "is_int_text",
     "is_well_formed_code",
+    "pseudonymize",
     "quote_field",
     "replace_delimiter",
     "street_label",

@@ -84,3 +84,8 @@ def street_token(c: Column | str, salt: str, empty_as_null: bool = True) -> Colu
     """
     col = F.col(c) if isinstance(c, str) else c
     return _token_udf(salt, empty_as_null)(col)
+
+
+def pseudonymize(df, column: str, salt: str, out: str = "rua_hash"):
+    """Adds ``out``, the token of ``column``; NULL and '' get none."""
+    return df.withColumn(out, street_token(column, salt))

@@ -57,9 +57,26 @@ def _null_text() -> Column:
     return F.lit(None).cast("string")
 
 
+def to_address(df: DataFrame, mapping: Mapping[str, Column], country: str = COUNTRY) -> DataFrame:
+    """Projects a source onto the seven address columns, in order.
+
+    ``mapping`` gives the column for each address field; ``pais`` defaults
+    to the country constant and any field it lacks is NULL.
+    """
+    nulls = {"cod_cidade": F.lit(None).cast("int")}
+    cols = []
+    for c in ADDRESS_COLUMNS:
+        if c in mapping:
+            cols.append(mapping[c].alias(c))
+        elif c == "pais":
+            cols.append(F.lit(country).alias(c))
+        else:
+            cols.append(nulls.get(c, _null_text()).alias(c))
+    return df.select(*cols)
+
+
 def _address(df: DataFrame, **cols: Column) -> DataFrame:
-    """Projects onto the seven address columns, in order."""
-    return df.select(*[cols[c].alias(c) for c in ADDRESS_COLUMNS])
+    return to_address(df, cols)
 
 
 def _streets_enriched(tables: Tables, compare: str) -> DataFrame:

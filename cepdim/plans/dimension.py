@@ -28,7 +28,7 @@ from cepdim.functions.text import (
     street_label,
     strip_quotes,
 )
-from cepdim.functions.token import street_token
+from cepdim.functions.token import pseudonymize, street_token
 from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA
 
 Tables = Mapping[str, DataFrame]
@@ -36,10 +36,16 @@ Tables = Mapping[str, DataFrame]
 TEXT_COLUMNS = tuple(f.name for f in DIMENSION_SCHEMA.fields if f.dataType.typeName() == "string")
 
 
+def to_dimension(df: DataFrame) -> DataFrame:
+    """The eight dimension columns in order, ``cep`` renamed ``codigo``."""
+    return df.select(
+        *[F.col("cep" if c == "codigo" else c).alias(c) for c in DIMENSION_COLUMNS]
+    )
+
+
 def build_dimension(addresses: DataFrame, salt: str) -> DataFrame:
     """Published rows from merged addresses: one per address row, repeats kept."""
-    tokened = addresses.withColumn("rua_hash", street_token("rua", salt))
-    renamed = tokened.withColumnRenamed("cep", "codigo")
+    renamed = to_dimension(pseudonymize(addresses, "rua", salt, out="rua_hash"))
     cleaned = [
         (empty_to_null(strip_quotes(c)) if c in TEXT_COLUMNS else F.col(c)).alias(c)
         for c in DIMENSION_COLUMNS

@@ -146,6 +146,47 @@ def read_quoted(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_delimited(
+    df: DataFrame,
+    folder: str,
+    dialect: str = "legacy",
+    quarantine: str | None = None,
+    columns: Sequence[str] = DIMENSION_COLUMNS,
+) -> None:
+    """Writes ';' files in a layout: ``legacy`` (with a quarantine) or ``quoted``."""
+    if dialect == "legacy":
+        write_legacy(df, folder, quarantine or f"{folder.rstrip('/')}_quarantine", columns)
+    elif dialect == "quoted":
+        write_quoted(df, folder, columns)
+    else:
+        raise ValueError("dialect must be 'legacy' or 'quoted'")
+
+
+def read_delimited(spark: SparkSession, folder: str, dialect: str = "legacy") -> DataFrame:
+    """Reads ';' files back into the eight typed dimension columns.
+
+    ``legacy`` lines must split into exactly eight fields, with an empty or
+    integer city id; any other line fails the read rather than loading
+    shifted values. '' reads as NULL. ``quoted`` records keep '' and NULL
+    apart.
+    """
+    if dialect == "quoted":
+        return read_quoted(spark, folder)
+    if dialect != "legacy":
+        raise ValueError("dialect must be 'legacy' or 'quoted'")
+    lines = read_legacy(spark, folder)
+    city = F.get(F.split(F.col("line"), DELIMITER, -1), F.lit(3))
+    good = (field_count("line") == F.lit(len(DIMENSION_COLUMNS))) & (
+        (city == F.lit("")) | F.coalesce(is_int_text(city), F.lit(False))
+    )
+    checked = lines.select(
+        F.when(good, F.col("line"))
+        .otherwise(F.raise_error(F.concat(F.lit("malformed line: "), F.col("line"))))
+        .alias("line")
+    )
+    return split_legacy(checked)
+
+
 def parse_files(
     lines: DataFrame,
     file_name: str = "file_name",

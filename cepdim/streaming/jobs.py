@@ -61,7 +61,7 @@ def export_line_audit(lines: DataFrame, output_dir: str, checkpoint_dir: str) ->
 def load_export_files(
     lines: DataFrame, loaded_table: str, quarantine_table: str, checkpoint_dir: str
 ) -> None:
-    """Judges each arriving file whole: its parsed lines load, or it is quarantined.
+    """Checks each arriving file whole: its parsed lines load, or it is quarantined.
 
     A file is the lines sharing ``file_name``; it arrives whole within one
     micro-batch. Each batch's loaded and quarantined lines are appended to

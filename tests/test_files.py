@@ -14,6 +14,7 @@ from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA
 from cepdim.sources import delimited
 from tests.conftest import data_dir
 
+# A salt made up for the tests.
 SALT = "fixture-salt"
 
 # Rows made up for the test, with every awkward value the layouts meet.
@@ -101,3 +102,21 @@ def test_files_load_or_quarantine_whole(spark):
         2: ("00000002", "BRA", "SP", None, "A", None, "Rua", None),
     }
     assert sorted(r["line_no"] for r in quarantined.collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_read_delimited_layouts(spark, workdir):
+    df = spark.createDataFrame(AWKWARD, DIMENSION_SCHEMA)
+    quoted = os.path.join(workdir, "q")
+    delimited.write_delimited(df, quoted, dialect="quoted")
+    assert rows(delimited.read_delimited(spark, quoted, dialect="quoted")) == rows(df)
+    legacy = os.path.join(workdir, "l")
+    delimited.write_delimited(df, legacy)
+    back = rows(delimited.read_delimited(spark, legacy))
+    assert sum(back.values()) == 2
+    bad = os.path.join(workdir, "bad")
+    os.makedirs(bad)
+    # A file made up for the test, with one line short of fields.
+    with open(os.path.join(bad, "part-00000.txt"), "w", encoding="utf-8") as f:
+        f.write("00000001;BRA;SP;1;A;B;Rua;t\r\n00000002;BRA;SP\r\n")
+    with pytest.raises(Exception):
+        delimited.read_delimited(spark, bad).collect()

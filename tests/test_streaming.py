@@ -21,6 +21,7 @@ from cepdim.streaming import jobs as streaming
 from cepdim.streaming.sources import stream_table
 from tests.conftest import data_dir
 
+# A salt made up for the tests.
 SALT = "fixture-salt"
 SF = data_dir("sf0.001")
 
@@ -102,8 +103,10 @@ def _landed(landing: str, table: str) -> bool:
     return os.path.isdir(os.path.join(landing, f"{table}.parquet"))
 
 
-def test_maintained_merge_ends_as_batch_merge(spark, workdir, tmp_path):
+def test_maintained_merge_ends_as_batch_merge(spark, workdir, tmp_path, monkeypatch):
     expected = rows(consolidate(read_sources(spark, SF)))
+    # Compact the accumulated tables after every batch, so compaction runs too.
+    monkeypatch.setattr(streaming, "COMPACT_AFTER_PARTS", 1)
     fallbacks_first = [
         ("log_localidade", "log_cpc", "log_grande_usuario", "log_unid_oper"),
         ("log_bairro",),
