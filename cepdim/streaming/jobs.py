@@ -21,7 +21,7 @@ from cepdim.functions.token import check_salt, street_token
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import FOLDED
 from cepdim.plans import addresses
-from cepdim.schemas import ADDRESS_COLUMNS, ADDRESS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES
+from cepdim.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from cepdim.sources import paths, store
 from cepdim.sources.delimited import parse_files
 from cepdim.streaming.sources import run_available
@@ -130,32 +130,36 @@ def maintain_consolidation(
     """
     spark = next(iter(streams.values())).sparkSession
     state = {name: paths.join(state_root, name) for name in SOURCE_TABLES}
-    for name in SOURCE_TABLES:
-        if not store.exists(spark, state[name]):
-            store.replace(spark.createDataFrame([], SOURCE_SCHEMAS[name]), state[name])
-    if not store.exists(spark, result_table):
-        store.replace(
-            spark.createDataFrame([], ADDRESS_SCHEMA),
-            result_table,
-            bucket_by=[CODE_KEY],
-            buckets=buckets,
-        )
-    result_buckets = store.version_info(spark, result_table).buckets
+
+    def accumulated(name: str) -> DataFrame:
+        if store.exists(spark, state[name]):
+            return store.read(spark, state[name])
+        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        # At most six rows: which tables this batch brought rows for.
+        per_table = batch.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = {r["table"]: r["n"] for r in per_table}
         arrived = {}
         for name in SOURCE_TABLES:
             rows = batch.where(F.col("table") == name).select(
                 F.from_json("row", SOURCE_SCHEMAS[name], JSON_OPTIONS).alias("r")
             )
             arrived[name] = rows.select("r.*")
-            store.append(arrived[name], state[name], tag=tag)
+            if not counts.get(name):
+                continue
+            store.append(arrived[name], state[name], tag=tag, validate=False)
             if len(store.version_info(spark, state[name]).parts) > COMPACT_AFTER_PARTS:
                 store.compact(spark, state[name], tag=f"compact-{batch_id}")
-        if store.find_tag(spark, result_table, tag) is not None:
+        if not counts or store.find_tag(spark, result_table, tag) is not None:
+            return
+        tables = {n: accumulated(n) for n in SOURCE_TABLES}
+        if not store.exists(spark, result_table):
+            merged = addresses.consolidate(tables, compare)
+            store.replace(merged, result_table, tag=tag, bucket_by=[CODE_KEY], buckets=buckets)
             return
-        tables = {n: store.read(spark, state[n]) for n in SOURCE_TABLES}
+        result_buckets = store.version_info(spark, result_table).buckets
         codes = touched_codes(tables, arrived)
         bucket = store.bucket_of(["k"], result_buckets)
         affected = [r["b"] for r in codes.select(bucket.alias("b")).distinct().collect()]
