@@ -21,7 +21,7 @@ from cepdim.functions.token import check_salt, street_token
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import FOLDED
 from cepdim.plans import addresses
-from cepdim.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from cepdim.schemas import ADDRESS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES
 from cepdim.sources import paths, store
 from cepdim.sources.delimited import parse_files
 from cepdim.streaming.sources import run_available
@@ -173,6 +173,10 @@ def maintain_consolidation(
         store.rewrite_buckets(merged, result_table, affected, tag=tag)
 
     run_available(tagged_union(streams).writeStream.foreachBatch(each_batch), checkpoint_dir)
+    if not store.exists(spark, result_table):
+        # Nothing has arrived yet: the list exists, empty.
+        empty = spark.createDataFrame([], ADDRESS_SCHEMA)
+        store.replace(empty, result_table, bucket_by=[CODE_KEY], buckets=buckets)
 
 
 def touched_codes(tables: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> DataFrame:

@@ -119,3 +119,17 @@ def test_maintained_merge_ends_as_batch_merge(spark, workdir, tmp_path, monkeypa
     ]
     assert run_merge(spark, os.path.join(workdir, "a"), fallbacks_first) == expected
     assert run_merge(spark, str(tmp_path / "b"), streets_first) == expected
+
+
+def test_maintained_merge_with_nothing_landed(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    for t in SOURCE_TABLES:
+        os.makedirs(os.path.join(landing, f"{t}.parquet"))
+    streams = {t: stream_table(spark, landing, t) for t in SOURCE_TABLES}
+    result = os.path.join(workdir, "result")
+    streaming.maintain_consolidation(
+        streams, os.path.join(workdir, "state"), result, os.path.join(workdir, "ckpt")
+    )
+    df = store.read(spark, result)
+    assert df.count() == 0
+    assert df.columns == ["cep", "pais", "uf", "cod_cidade", "cidade", "bairro", "rua"]
