@@ -291,6 +291,10 @@ def reload_from_files(
     malformed the job fails and the dimension keeps its rows. Otherwise one
     commit replaces all rows. Returns the dimension's rows.
     """
+    month = F.regexp_extract(F.col("file_name"), r"exportacao_(\d{4}-\d{2})(/|$)", 1)
+    has_month = lines.where(month != "").limit(1).count() > 0
+    if not has_month:
+        raise ValueError("no exportacao_YYYY-MM files among the lines; the dimension is kept")
     loaded, quarantined = parse_files(newest_month_lines(lines))
     bad_files = quarantined.select("file_name").distinct().limit(20).collect()
     if bad_files:
@@ -354,7 +358,12 @@ def upsert_latest(
         buckets = info.buckets
         touched = df.select(store.bucket_of([key], buckets).alias("b")).distinct()
         affected = [r["b"] for r in touched.collect()]
-        staged = store.read(spark, table).where(store.bucket_of([key], buckets).isin(affected))
+        # Read only the affected buckets' partitions of the staged table.
+        staged = (
+            store.read(spark, table, with_bucket=True)
+            .where(F.col(store.BUCKET).isin(affected))
+            .drop(store.BUCKET)
+        )
     candidates = staged.withColumn("__staged", F.lit(1)).unionByName(
         df.withColumn("__staged", F.lit(0))
     )

@@ -170,3 +170,15 @@ def test_failed_staging_changes_nothing(spark, workdir, old_dim):
     assert rows(store.read(spark, dim)) == old_dim
     after = {n: store.versions(spark, os.path.join(staging, n)) for n in os.listdir(staging)}
     assert after == staged_before
+
+
+def test_reload_without_export_month_keeps_dimension(spark, workdir, old_dim):
+    dim, _ = setup_tables(spark, workdir)
+    # Lines made up for the test, in a folder that is no export month.
+    lines = spark.createDataFrame(
+        [(1, "other/part-00000.csv", "00000001;BRA;SP;1;A;B;Rua C;tok")],
+        "line_no bigint, file_name string, line string",
+    )
+    with pytest.raises(ValueError):
+        publish.reload_from_files(spark, lines, dim)
+    assert rows(store.read(spark, dim)) == old_dim
