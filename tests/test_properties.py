@@ -20,10 +20,13 @@ from cepdim.plans import statements
 from cepdim.schemas import SOURCE_SCHEMAS
 from tests.helpers import assert_same_rows, duckdb_over, rows_of, sql_rows
 
+# A salt made up for the tests.
+SALT = "fixture-salt"
+
 CODES = st.sampled_from([None, "01000000", "01000000 ", "0100000A", "0100000a", "02000000", ""])
 STATES = st.sampled_from([None, "SP", "sp", "SP ", " SP", "RJ"])
 IDS = st.sampled_from([None, 1, 2, 3])
-TEXT = st.sampled_from([None, "", "Rua", "RUA", "rua ", "A; 1", "A, 1", 'x"y', "Sé", "SÉ"])
+TEXT = st.sampled_from([None, "", "Rua", "RUA", "rua ", "A; 1", "A, 1", 'x"y', '""', "Sé", "SÉ"])
 
 ARROW = {
     "bigint": pa.int64(),
@@ -81,3 +84,7 @@ def test_merge_matches_sql(spark, tables):
         rows_of(jobs.consolidate_addresses_exact(spark, folder)),
         sql_rows(con, statements.consolidated_addresses_exact()),
     )
+    assert_same_rows(
+        rows_of(jobs.build_postal_dimension(spark, folder, SALT)),
+        sql_rows(con, statements.published_dimension(SALT)),
+    )
