@@ -29,17 +29,20 @@ def consolidate_addresses_exact(spark: SparkSession, source_dir: str) -> DataFra
 
 def street_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The street part of the merge on its own."""
-    return addresses.street_addresses(read_sources(spark, source_dir), FOLDED)
+    tables = read_sources(spark, source_dir, ("log_logradouro", "log_localidade", "log_bairro"))
+    return addresses.street_addresses(tables, FOLDED)
 
 
 def locality_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The locality part of the merge on its own."""
-    return addresses.locality_addresses(read_sources(spark, source_dir), FOLDED)
+    tables = read_sources(spark, source_dir, ("log_localidade", "log_logradouro"))
+    return addresses.locality_addresses(tables, FOLDED)
 
 
 def mailbox_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The community-mailbox part of the merge on its own."""
-    return addresses.mailbox_addresses(read_sources(spark, source_dir), FOLDED)
+    tables = read_sources(spark, source_dir, ("log_cpc", "log_localidade", "log_logradouro"))
+    return addresses.mailbox_addresses(tables, FOLDED)
 
 
 def large_user_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,12 +65,14 @@ def hidden_fallback_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_street_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streets whose city or neighbourhood lookup finds nothing."""
-    return diagnostics.unmatched_street_lookups(read_sources(spark, source_dir))
+    tables = read_sources(spark, source_dir, ("log_logradouro", "log_localidade", "log_bairro"))
+    return diagnostics.unmatched_street_lookups(tables)
 
 
 def ambiguous_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """City and neighbourhood keys carried by several lookup rows."""
-    return diagnostics.ambiguous_lookup_keys(read_sources(spark, source_dir))
+    tables = read_sources(spark, source_dir, ("log_localidade", "log_bairro"))
+    return diagnostics.ambiguous_lookup_keys(tables)
 
 
 def malformed_postal_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ def malformed_postal_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_street_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recently updated street rows of every code, ties kept."""
-    return diagnostics.latest_street_per_code(read_sources(spark, source_dir))
+    tables = read_sources(spark, source_dir, ("log_logradouro",))
+    return diagnostics.latest_street_per_code(tables)
 
 
 def folded_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +100,8 @@ def codes_with_several_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_codes_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct street codes per state."""
-    return diagnostics.approx_distinct_codes_by_state(read_sources(spark, source_dir))
+    tables = read_sources(spark, source_dir, ("log_logradouro",))
+    return diagnostics.approx_distinct_codes_by_state(tables)
 
 
 # Reading and typing the sources.
@@ -136,7 +143,8 @@ def build_postal_dimension(spark: SparkSession, source_dir: str, salt: str) -> D
 
 def street_label_tokens(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     """The token of every distinct street label."""
-    return dimension.street_label_tokens(read_sources(spark, source_dir), salt)
+    tables = read_sources(spark, source_dir, ("log_logradouro",))
+    return dimension.street_label_tokens(tables, salt)
 
 
 def token_mismatches(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
