@@ -62,3 +62,45 @@ def test_sort_merge_plans_give_same_rows(no_broadcast, folder, name, job, sql):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     assert_same_rows(rows_of(df), sql_rows(duckdb_over(path), sql()))
+
+
+def test_hot_city_with_skew_splitting(no_broadcast, workdir):
+    import os
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    spark = no_broadcast
+    # Sources made up for the test from sf0.001: extra copies of the streets
+    # of city 1 so that one city id holds about a third of all street rows.
+    folder = os.path.join(workdir, "hot")
+    shutil.copytree(data_dir("sf0.001"), folder)
+    path = os.path.join(folder, "log_logradouro.parquet")
+    streets = pq.read_table(path)
+    hot = streets.filter(pc.equal(streets["loc_nu"], 1))
+    copies = max(1, (streets.num_rows // 2) // max(1, hot.num_rows))
+    grown = pa.concat_tables([streets] + [hot] * copies)
+    os.chmod(path, 0o644)
+    pq.write_table(grown, path)
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = rows_of(jobs.consolidate_addresses(spark, folder))
+        latest = rows_of(jobs.latest_street_per_code(spark, folder))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    con = duckdb_over(folder)
+    assert_same_rows(got, sql_rows(con, statements.consolidated_addresses()))
+    assert_same_rows(latest, sql_rows(con, sql_text("latest_street_per_code")))
