@@ -1,7 +1,6 @@
 """Column expressions used by the postal jobs."""
 
 from cepdim.functions.text import (
-    clean_line,
     empty_to_null,
     field_count,
     fold,
@@ -19,7 +18,6 @@ from cepdim.functions.text import (
 from cepdim.functions.token import pseudonymize, street_token, token_function
 
 __all__ = [
-    "clean_line",
     "empty_to_null",
     "field_count",
     "fold",

@@ -99,13 +99,6 @@ def to_quoted_line(cols: Iterable[Column | str], sep: str = DELIMITER) -> Column
 QUOTE_RULES = {"remove": "", "double": '""'}
 
 
-def clean_line(line: Column | str, quotes: str = "remove") -> Column:
-    """Applies a layout's quote rule to a finished line: ``remove`` or ``double``."""
-    if quotes not in QUOTE_RULES:
-        raise ValueError(f"quotes must be one of {sorted(QUOTE_RULES)}")
-    return F.replace(_col(line), F.lit('"'), F.lit(QUOTE_RULES[quotes]))
-
-
 def field_count(line: Column | str, sep: str = DELIMITER) -> Column:
     """Number of fields a line splits into: one more than its delimiters.
 

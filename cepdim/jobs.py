@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import EXACT, FOLDED
-from cepdim.plans import addresses, diagnostics, dimension
+from cepdim.plans import addresses, changes, diagnostics, dimension
 from cepdim.sources.delimited import parse_files
 from cepdim.sources.tables import conform_types, read_sources, read_table
 
@@ -55,6 +55,25 @@ def postal_unit_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     return addresses.postal_unit_addresses(read_sources(spark, source_dir), FOLDED)
 
 
+# Street changes between full exports.
+
+
+def street_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state a street has had, with the time it was valid."""
+    return changes.street_history(
+        read_table(spark, source_dir, "log_logradouro"),
+        read_table(spark, source_dir, "log_logradouro_delta"),
+    )
+
+
+def current_dimension(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """The rows the published dimension holds once all delivered street changes apply."""
+    tables = read_sources(spark, source_dir)
+    delivered = read_table(spark, source_dir, "log_logradouro_delta")
+    tables["log_logradouro"] = changes.current_streets(tables["log_logradouro"], delivered)
+    return dimension.build_dimension(addresses.consolidate(tables, FOLDED), salt)
+
+
 # Checks on the sources and the merge.
 
 
@@ -161,3 +180,9 @@ def dimension_change_set(spark: SparkSession, source_dir: str, salt: str) -> Dat
 def unexportable_dimension_rows(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     """Built rows the legacy ';' export cannot carry, with the reason."""
     return dimension.unexportable_rows(build_postal_dimension(spark, source_dir, salt))
+
+
+def recoded_addresses(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """Published addresses whose code no longer applies, with their present codes."""
+    old = read_table(spark, source_dir, "dim_postal")
+    return changes.recoded_addresses(old, build_postal_dimension(spark, source_dir, salt))

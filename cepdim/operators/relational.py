@@ -44,7 +44,6 @@ def enrich(
     on: Mapping[str, str],
     take: Mapping[str, str],
     folded: Iterable[str] = (),
-    distinct_matches: bool = False,
 ) -> DataFrame:
     """Left lookup: adds ``take`` columns of every matching ``lookup`` row.
 
@@ -52,10 +51,6 @@ def enrich(
     ``folded`` (by their ``df`` name) compare with :func:`fold`, the others
     exactly. A NULL key matches nothing. Several matches give several rows
     and a miss gives NULLs, as a SQL left join does.
-
-    ``distinct_matches`` first removes repeated lookup rows (same keys and
-    taken values). Callers that de-duplicate their result anyway use it so
-    that repeated lookup rows do not multiply rows on the way.
     """
     folded = set(folded)
     pairs = list(on.items())
@@ -71,8 +66,6 @@ def enrich(
         *[key(r, l).alias(k) for (l, r), k in zip(pairs, right_keys)],
         *[F.col(src).alias(out) for out, src in take.items()],
     )
-    if distinct_matches:
-        right = right.distinct()
     left = df.select("*", *[key(l, l).alias(k) for (l, _), k in zip(pairs, left_keys)])
     cond = [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)]
     keep = [left[c] for c in df.columns] + [right[out] for out in take]
@@ -91,20 +84,12 @@ def exclude_covered(
     A NULL key on either side matches nothing, so NULL keys of ``df`` pass;
     filter them first with :func:`with_code` where they must go.
 
-    Written as a semi-join reduction followed by an anti join: the covering
-    table (large: every street) is only probed against the keys of ``df``
-    (small: the fallback records), so when those keys are small Spark
-    broadcasts them and the large table is never shuffled; only covering
-    rows whose key ``df`` has come out, and the anti join runs on those.
-    Repeated keys are harmless on either build side, so neither side is
-    de-duplicated first (that would add a shuffle).
+    The covering keys are made distinct first, with a map-side partial step, so
+    a key that very many covering rows share is one row in the join.
     """
     k = "__code"
     left = df.select("*", comparison_key(key, compare).alias(k))
-    wanted = left.select(k)
-    covered = covering.select(comparison_key(covering_key, compare).alias(k)).join(
-        wanted, k, "left_semi"
-    )
+    covered = covering.select(comparison_key(covering_key, compare).alias(k)).distinct()
     return left.join(covered, k, "left_anti").select(*df.columns)
 
 

@@ -37,6 +37,7 @@ from cepdim.operators.relational import (
     distinct_rows,
     enrich,
     exclude_covered,
+    union_distinct,
     with_code,
 )
 from cepdim.schemas import ADDRESS_COLUMNS, COUNTRY
@@ -79,9 +80,13 @@ def _address(df: DataFrame, **cols: Column) -> DataFrame:
     return to_address(df, cols)
 
 
-def _streets_enriched(tables: Tables, compare: str) -> DataFrame:
+def _only(df: DataFrame, codes: Column | None) -> DataFrame:
+    return df if codes is None else df.where(codes)
+
+
+def _streets_enriched(tables: Tables, compare: str, codes: Column | None = None) -> DataFrame:
     folded = ["ufe_sg"] if compare == FOLDED else []
-    streets = tables["log_logradouro"].select(
+    streets = _only(tables["log_logradouro"], codes).select(
         "cep", "ufe_sg", "loc_nu", "bai_nu_ini", "tlo_tx", "log_no"
     )
     with_hood = enrich(
@@ -119,7 +124,9 @@ def street_addresses(tables: Tables, compare: str = FOLDED) -> DataFrame:
     return distinct_rows(_streets_enriched(tables, compare), compare)
 
 
-def _fallback_rows(tables: Tables, kinds: tuple[str, ...]) -> DataFrame:
+def _fallback_rows(
+    tables: Tables, kinds: tuple[str, ...], codes: Column | None = None
+) -> DataFrame:
     """The chosen fallback sources in one shape, before lookups.
 
     ``own_cidade`` is the locality's own name; ``city_key`` and ``bai_key``
@@ -128,7 +135,7 @@ def _fallback_rows(tables: Tables, kinds: tuple[str, ...]) -> DataFrame:
     parts = []
     for kind in kinds:
         table, _id, text, has_hood = FALLBACK_SOURCES[kind]
-        df = with_code(tables[table])
+        df = with_code(_only(tables[table], codes))
         is_locality = kind == "localidade"
         parts.append(
             df.select(
@@ -147,14 +154,19 @@ def _fallback_rows(tables: Tables, kinds: tuple[str, ...]) -> DataFrame:
     return merged
 
 
-def _fallback_addresses(tables: Tables, kinds: tuple[str, ...], compare: str) -> DataFrame:
+def _fallback_addresses(
+    tables: Tables, kinds: tuple[str, ...], compare: str, codes: Column | None = None
+) -> DataFrame:
     """Fallback rows whose code no street has, with their lookups done.
 
     The sources are unioned first so that streets are probed once for all of
     them, and lookups run only on the rows that survive.
     """
     rows = exclude_covered(
-        _fallback_rows(tables, kinds), tables["log_logradouro"], key="cep", compare=compare
+        _fallback_rows(tables, kinds, codes),
+        _only(tables["log_logradouro"], codes),
+        key="cep",
+        compare=compare,
     )
     if any(FALLBACK_SOURCES[k][0] != "log_localidade" for k in kinds):
         rows = enrich(
@@ -206,13 +218,17 @@ def postal_unit_addresses(tables: Tables, compare: str = FOLDED) -> DataFrame:
     return distinct_rows(_fallback_addresses(tables, ("unid_oper",), compare), compare)
 
 
-def consolidate(tables: Tables, compare: str = FOLDED) -> DataFrame:
+def consolidate(
+    tables: Tables, compare: str = FOLDED, codes: Column | None = None
+) -> DataFrame:
     """All five parts merged and de-duplicated once, then ';' in rua made ','.
 
     The replacement comes after the de-duplication, so 'A; 1' and 'A, 1'
-    end as two equal rows, as published.
+    end as two equal rows, as published. ``codes``, a condition on ``cep``,
+    limits the merge to rows whose own code meets it; city and neighbourhood
+    lookups still see every row.
     """
-    streets = _streets_enriched(tables, compare)
-    fallbacks = _fallback_addresses(tables, tuple(FALLBACK_SOURCES), compare)
-    merged = distinct_rows(streets.unionByName(fallbacks), compare)
+    streets = _streets_enriched(tables, compare, codes)
+    fallbacks = _fallback_addresses(tables, tuple(FALLBACK_SOURCES), compare, codes)
+    merged = union_distinct(streets, fallbacks, compare=compare)
     return merged.withColumn("rua", replace_delimiter("rua"))

@@ -52,19 +52,17 @@ def hidden_fallback_codes(tables: Tables, compare: str = FOLDED) -> DataFrame:
     """Fallback records whose code some street also has, with how many streets.
 
     One row per distinct (source, id, cep); ``streets`` counts street rows,
-    repeats included. Streets are first reduced to the codes the fallbacks
-    use (a semi join against a small key set), then counted.
+    repeats included. Streets are counted per code before the join, so a code
+    that very many streets share is one row there.
     """
     k = "__code"
     hidden = _coded_rows(tables, FALLBACK_CODED).distinct().withColumn(
         k, comparison_key("cep", compare)
     )
-    wanted = hidden.select(k).distinct()
     street_counts = (
         tables["log_logradouro"]
         .select(comparison_key("cep", compare).alias(k))
         .where(F.col(k).isNotNull())
-        .join(wanted, k, "left_semi")
         .groupBy(k)
         .agg(F.count(F.lit(1)).alias("streets"))
     )

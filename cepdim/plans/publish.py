@@ -344,9 +344,9 @@ def upsert_latest(
     """Merges rows into a table keyed by ``key``, keeping the latest ``order_by``.
 
     A row whose key is already staged replaces the staged row only when its
-    ``order_by`` is later; a new key is inserted. Only the buckets holding
-    incoming keys are rewritten, in one commit. Merging the same rows again,
-    in any order or batches, leaves the same content. Returns the table.
+    ``order_by`` is later; a new key is inserted. Only the buckets where an
+    incoming row wins are rewritten, in one commit. Merging the same rows again,
+    in any order or batches, changes and commits nothing. Returns the table.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -372,13 +372,21 @@ def upsert_latest(
     best = F.max(
         F.struct(F.col(order_by).alias("__order"), F.col("__staged"), *[F.col(c) for c in cols])
     )
-    merged = candidates.groupBy(key).agg(best.alias("__best")).select(
-        *[F.col(f"__best.{c}").alias(c) for c in cols]
-    )
+    winners = candidates.groupBy(key).agg(best.alias("__best"))
+    merged = winners.select(*[F.col(f"__best.{c}").alias(c) for c in cols])
     if not store.exists(spark, table):
         store.replace(merged, table, bucket_by=[key], buckets=buckets)
-    elif affected:
-        store.rewrite_buckets(merged, table, affected)
+        return store.read(spark, table)
+    winners.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        arrived = winners.where("__best.__staged = 0").select(
+            store.bucket_of([key], buckets).alias("b")
+        )
+        changed = [r["b"] for r in arrived.distinct().collect()]
+        if changed:
+            store.rewrite_buckets(merged, table, changed)
+    finally:
+        winners.unpersist()
     return store.read(spark, table)
 
 
@@ -388,8 +396,9 @@ def restore_from_backup(
     """Puts back the dimension as the refresh ``run_id`` found it.
 
     That refresh's backup append holds exactly those rows; they replace the
-    dimension in one commit. Returns the dimension's rows.
+    dimension in one commit. Every call restores, also after later refreshes.
+    Returns the dimension's rows.
     """
     rows = store.read_tagged(spark, backup_table, run_id)
-    publish_dimension(rows, dimension_table, tag=f"restore-{run_id}")
+    publish_dimension(rows, dimension_table)
     return store.read(spark, dimension_table)

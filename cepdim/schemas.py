@@ -95,8 +95,15 @@ LOADED_LINE_SCHEMA = _schema(
     "cod_cidade INT, cidade STRING, bairro STRING, rua STRING, rua_hash STRING"
 )
 
+# Changes to streets between full exports, as they are delivered.
+STREET_CHANGES_SCHEMA = StructType(
+    _schema("mud_nu BIGINT, ent_nu BIGINT, log_operacao STRING").fields
+    + SOURCE_SCHEMAS["log_logradouro"].fields
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     **SOURCE_SCHEMAS,
+    "log_logradouro_delta": STREET_CHANGES_SCHEMA,
     "dim_postal": DIMENSION_SCHEMA,
     "dim_postal_backup": DIMENSION_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,

@@ -8,11 +8,13 @@ with the same checkpoint neither loses nor repeats rows:
   micro-batch exactly once in its own metadata log;
 - jobs that need a whole micro-batch (judging whole files, maintaining the
   merged list) use ``foreachBatch`` and commit into versioned tables with the
-  batch id as the commit tag, so a replayed batch is not applied twice.
+  stream's id and batch number as the commit tag, so a replayed batch is not applied twice.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ CODED_TABLES = ("log_logradouro", "log_localidade", "log_cpc", "log_grande_usuar
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def batch_tag(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """Names a micro-batch by its stream's own id, which Spark keeps in the checkpoint.
+
+    Batch numbers start at 0 in every checkpoint, so a number alone would make
+    the first batch of a new stream look like a replay of an earlier one.
+    """
+    stream = json.loads(paths.read_text(spark, paths.join(checkpoint_dir, "metadata")))
+    return f"{stream['id']}-{batch_id}"
+
+
 def street_tokens(streets: DataFrame, salt: str, output_dir: str, checkpoint_dir: str) -> None:
     """Appends (log_nu, rua, rua_hash) for every arriving street row.
 
@@ -70,8 +82,9 @@ def load_export_files(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         loaded, quarantined = parse_files(batch)
-        store.append(loaded, loaded_table, tag=f"batch-{batch_id}")
-        store.append(quarantined, quarantine_table, tag=f"batch-{batch_id}")
+        tag = batch_tag(lines.sparkSession, checkpoint_dir, batch_id)
+        store.append(loaded, loaded_table, tag=tag)
+        store.append(quarantined, quarantine_table, tag=tag)
 
     run_available(lines.writeStream.foreachBatch(each_batch), checkpoint_dir)
 
@@ -137,7 +150,7 @@ def maintain_consolidation(
         return spark.createDataFrame([], SOURCE_SCHEMAS[name])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
         # At most six rows: which tables this batch brought rows for.
         per_table = batch.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()
         counts = {r["table"]: r["n"] for r in per_table}
@@ -151,7 +164,7 @@ def maintain_consolidation(
                 continue
             store.append(arrived[name], state[name], tag=tag, validate=False)
             if len(store.version_info(spark, state[name]).parts) > COMPACT_AFTER_PARTS:
-                store.compact(spark, state[name], tag=f"compact-{batch_id}")
+                store.compact(spark, state[name], tag=f"compact-{tag}")
         if not counts or store.find_tag(spark, result_table, tag) is not None:
             return
         tables = {n: accumulated(n) for n in SOURCE_TABLES}
@@ -166,10 +179,7 @@ def maintain_consolidation(
         if not affected:
             return
         in_affected = store.bucket_of([CODE_KEY], result_buckets).isin(affected)
-        restricted = {
-            n: (df.where(in_affected) if n in CODED_TABLES else df) for n, df in tables.items()
-        }
-        merged = addresses.consolidate(restricted, compare)
+        merged = addresses.consolidate(tables, compare, codes=in_affected)
         store.rewrite_buckets(merged, result_table, affected, tag=tag)
 
     run_available(tagged_union(streams).writeStream.foreachBatch(each_batch), checkpoint_dir)

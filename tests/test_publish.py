@@ -182,3 +182,20 @@ def test_reload_without_export_month_keeps_dimension(spark, workdir, old_dim):
     with pytest.raises(ValueError):
         publish.reload_from_files(spark, lines, dim)
     assert rows(store.read(spark, dim)) == old_dim
+
+
+def test_every_restore_takes_effect(spark, workdir, old_dim):
+    dim, backup = setup_tables(spark, workdir)
+    publish.refresh_dimension(spark, SF, dim, SALT, backup_table=backup, run_id="r1")
+    for _ in range(2):
+        publish.restore_from_backup(spark, backup, dim, "r1")
+        assert rows(store.read(spark, dim)) == old_dim
+        publish.publish_dimension(store.read(spark, dim).limit(3), dim)
+
+
+def test_repeated_upsert_commits_nothing(spark, workdir):
+    table = os.path.join(workdir, "streets")
+    streets = read_table(spark, SF, "log_logradouro")
+    for _ in range(3):
+        publish.upsert_latest(streets, table, key="log_nu", order_by="dt_atualizacao")
+    assert len(store.versions(spark, table)) == 1

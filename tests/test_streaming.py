@@ -133,3 +133,42 @@ def test_maintained_merge_with_nothing_landed(spark, workdir):
     df = store.read(spark, result)
     assert df.count() == 0
     assert df.columns == ["cep", "pais", "uf", "cod_cidade", "cidade", "bairro", "rua"]
+
+
+def test_small_batches_keep_lookups_and_other_codes(spark, workdir):
+    """All rows but three land first; then a street, a mailbox and a city, one by one."""
+    landing, result = os.path.join(workdir, "landing"), os.path.join(workdir, "result")
+    late = ("log_logradouro", "log_cpc", "log_localidade")
+    for table in SOURCE_TABLES:
+        data = pq.read_table(os.path.join(SF, f"{table}.parquet"))
+        folder = os.path.join(landing, f"{table}.parquet")
+        os.makedirs(folder)
+        n = data.num_rows - (table in late)
+        pq.write_table(data.slice(0, n), os.path.join(folder, "part-0.parquet"))
+    for table in (None, *late):
+        if table:
+            data = pq.read_table(os.path.join(SF, f"{table}.parquet"))
+            target = os.path.join(landing, f"{table}.parquet", "part-1.parquet")
+            pq.write_table(data.slice(data.num_rows - 1, 1), target)
+        streams = {t: stream_table(spark, landing, t) for t in SOURCE_TABLES}
+        streaming.maintain_consolidation(
+            streams, os.path.join(workdir, "state"), result, os.path.join(workdir, "ckpt")
+        )
+        assert rows(store.read(spark, result)) == rows(consolidate(read_sources(spark, landing)))
+        if table == "log_logradouro":
+            rewritten = store.history(spark, result)[-1]["buckets_rewritten"]
+            assert len(rewritten) < streaming.ADDRESS_BUCKETS
+
+
+def test_a_second_stream_adds_its_rows(spark, workdir):
+    """Two streams with their own checkpoints load into one table; a restart adds nothing."""
+    loaded = os.path.join(workdir, "loaded")
+    for name in ("a", "b", "b"):
+        streaming.load_export_files(
+            stream_table(spark, SF, "export_lines"),
+            loaded,
+            os.path.join(workdir, "quarantine"),
+            os.path.join(workdir, f"ckpt-{name}"),
+        )
+    once = rows(jobs.load_postal_file(spark, SF))
+    assert rows(store.read(spark, loaded)) == Counter({r: 2 * n for r, n in once.items()})
