@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cepdim.llm.alignment import common_in_order, label_occurrences
 from cepdim.llm.components import connected_components
+from cepdim.llm.marks import key_marks, only_marked
 from cepdim.llm.storage import stored
 from cepdim.llm.words import mix, shingle_hashes, word_hashes
 
@@ -27,6 +28,8 @@ SKETCHES = 20
 PICKS = 3
 WINDOW = 500
 PARTNERS = 3
+# Sketches of texts at the asked similarity agree in at least this part of it, in 999 of 1000 cases.
+AGREEMENT = 0.82
 
 # Stands for a null id, after all others.
 _NO_ID = 2**63 - 1
@@ -56,9 +59,9 @@ def order_sketch(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     band = np.arange(SKETCHES, dtype=np.uint64)
     for i in range(picks):
         band = mix(band + ordered[:, i])
-    chosen = np.sort(np.take_along_axis(values, at, axis=1) >> np.uint64(32), axis=1)
-    sketch = np.zeros((SKETCHES, PICKS), dtype="<u4")
-    sketch[:, :picks] = chosen
+    # The low byte of each pick is enough to see how far two sketches agree.
+    sketch = np.zeros((SKETCHES, PICKS), dtype=np.uint8)
+    sketch[:, :picks] = np.sort(np.take_along_axis(values, at, axis=1), axis=1) >> np.uint64(24)
     return sketch, band
 
 
@@ -87,49 +90,72 @@ def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["node", "sketch", "bands"])
 
 
-def _likely_pairs(least: float):
-    """Pairs of the rows of a band whose sketches agree most, from rows sorted by band."""
+def _agreement(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The share of each row's picks that each of the others has for the same hash function."""
+    by_hash = others.reshape(len(others), -1, PICKS)
+    has = np.zeros((len(rows), len(others), rows.shape[1]), dtype=bool)
+    for turn in range(PICKS):
+        has |= rows[:, None] == np.roll(by_hash, turn, axis=2).reshape(others.shape)
+    return has.sum(axis=2, dtype=np.uint8) / np.float32(rows.shape[1])
 
-    def pairs_of(nodes: np.ndarray, sketches: np.ndarray, known: int) -> Iterator[tuple[int, int]]:
+
+def _best_pairs(alike: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and column numbers of each row's most alike columns, and of its first alike one.
+
+    The most alike are surest to align; the first ties distant parts of a large group.
+    """
+    rows = np.arange(len(alike))
+    for turn in range(PARTNERS):
+        if turn == PARTNERS - 1:
+            alike = (alike >= least).astype(np.float32)
+        best = alike.argmax(axis=1)
+        good = np.flatnonzero(alike[rows, best] >= least)
+        yield good, best[good]
+        alike[rows, best] = 0
+
+
+def _likely_pairs(least: float, across: bool):
+    """Pairs of rows of a band whose sketches agree, from rows sorted by band.
+
+    Each row is compared with the ``WINDOW`` rows before it. Without ``across``,
+    it is paired with the few that agree most; with it, with all that agree and
+    belong to another group.
+    """
+
+    def pairs_of(nodes, groups, sketches, known: int) -> Iterator[tuple[int, int]]:
         for at in range(known, len(nodes), 64):
-            rows = slice(at, min(at + 64, len(nodes)))
-            first = max(0, at - WINDOW)
-            alike = np.zeros((rows.stop - at, rows.stop - first), dtype=np.float32)
-            for i in range(sketches.shape[1]):
-                alike += sketches[rows, i, None] == sketches[None, first : rows.stop, i]
-            alike /= sketches.shape[1]
-            earlier = np.arange(first, rows.stop) < np.arange(at, rows.stop)[:, None]
-            alike[~earlier] = 0
-            # The most alike rows are surest to align; the earliest alike row ties distant
-            # parts of a large group together.
-            for turn in range(PARTNERS):
-                if turn == PARTNERS - 1:
-                    alike = (alike >= least).astype(np.float32)
-                best = alike.argmax(axis=1)
-                good = np.flatnonzero(alike[np.arange(len(best)), best] >= least)
-                if not len(good):
-                    break
-                yield from zip(nodes[at + good].tolist(), nodes[first + best[good]].tolist())
-                alike[np.arange(len(best)), best] = 0
+            end, first = min(at + 64, len(nodes)), max(0, at - WINDOW)
+            apart = groups[at:end, None] != groups[None, first:end]
+            if not apart.any():
+                continue
+            alike = _agreement(sketches[at:end], sketches[first:end])
+            alike[~apart | (np.arange(first, end) >= np.arange(at, end)[:, None])] = 0
+            found = [np.nonzero(alike >= least)] if across else _best_pairs(alike, least)
+            for rows, others in found:
+                yield from zip(nodes[at + rows].tolist(), nodes[first + others].tolist())
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, tail_nodes, tail = None, None, None
+        last, tail = None, None
         for batch in batches:
             if batch.empty:
                 continue
-            bands, nodes = batch["band"].to_numpy(), batch["node"].to_numpy()
-            sketches = np.stack([np.frombuffer(s, dtype="<u4") for s in batch["sketch"]])
+            bands = batch["band"].to_numpy()
+            columns = (
+                batch["node"].to_numpy(),
+                batch["root"].to_numpy(),
+                np.stack([np.frombuffer(s, dtype=np.uint8) for s in batch["sketch"]]),
+            )
             edges = np.flatnonzero(np.diff(bands)) + 1
-            found = []
+            found = set()
             for a, b in zip([0, *edges], [*edges, len(bands)]):
-                own_nodes, own, known = nodes[a:b], sketches[a:b], 0
+                own, known = [c[a:b] for c in columns], 0
                 if bands[a] == last:
-                    known = len(tail_nodes)
-                    own_nodes, own = np.concatenate((tail_nodes, own_nodes)), np.vstack((tail, own))
-                if len(own_nodes) > 1:
-                    found += pairs_of(own_nodes, own, known)
-            last, tail_nodes, tail = bands[-1], own_nodes[-WINDOW:], own[-WINDOW:]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+                    known = len(tail[0])
+                    own = [np.concatenate(both) for both in zip(tail, own)]
+                if len(own[0]) > 1:
+                    found.update(pairs_of(*own, known))
+            last, tail = bands[-1], [c[-WINDOW:] for c in own]
+            yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
     return pairs
 
@@ -158,8 +184,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_pairs(worded: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
-    """``a, b``: texts whose alignment reaches ``least``, each with its most alike others."""
+def _shared_bands(worded: DataFrame) -> DataFrame:
+    """``band, near, node, sketch``: texts by each pick that another text has too."""
     sketches = stored(
         worded.select(F.col("_node").alias("node"), "text")
         .mapInPandas(_sketch_batches, "node long, sketch binary, bands array<long>")
@@ -170,34 +196,62 @@ def _near_pairs(worded: DataFrame, firsts: DataFrame, least: float) -> DataFrame
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     # Within a band, rows are sorted by another sketch value, so similar texts lie close.
     near = F.element_at("bands", F.pmod("band", F.lit(SKETCHES)).cast("int") + 1)
-    places = stored(
+    return stored(
         bands.join(shared, "band")
         .join(sketches, "node")
         .select("band", near.alias("near"), "node", "sketch"),
         "bands",
     )
-    order = ["band", "near", "node"]
-    likely = stored(
-        places.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("band", "node", "sketch")
-        .mapInPandas(_likely_pairs(0.55 * least), "a long, b long")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(),
-        "likely-pairs",
-    )
+
+
+def _texts_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``_node, text`` for each of ``nodes``."""
     # One row per text is chosen before any text moves, so very common texts move once.
-    wanted = likely.select(F.col("a").alias("_node")).union(likely.select("b")).distinct()
-    chosen = stored(wanted.join(firsts, "_node"), "wanted-texts")
-    texts = stored(
-        worded.join(chosen, ["_node", "_id"]).select("_node", "text").dropDuplicates(["_node"]),
+    chosen = stored(nodes.toDF("_node").distinct().join(firsts, "_node"), "wanted-texts")
+    return stored(
+        only_marked(worded, key_marks(chosen, "_node"), "_node")
+        .join(chosen, ["_node", "_id"])
+        .select("_node", "text")
+        .dropDuplicates(["_node"]),
         "texts",
     )
-    return (
-        likely.join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .mapInPandas(_aligned_pairs(least), "a long, b long")
-    )
+
+
+def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
+    """``node, root`` for texts that align with another one, directly or through others."""
+    places = _shared_bands(worded)
+    texts = _texts_of(places.select("node"), worded, firsts)
+    order = ["band", "near", "node"]
+
+    def likely(rows: DataFrame, across: bool) -> DataFrame:
+        return (
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .select("band", "node", "root", "sketch")
+            .mapInPandas(_likely_pairs(AGREEMENT * least, across), "a long, b long")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            .distinct()
+        )
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        return stored(
+            pairs.join(texts.toDF("a", "text_a"), "a")
+            .join(texts.toDF("b", "text_b"), "b")
+            .mapInPandas(_aligned_pairs(least), "a long, b long"),
+            "near-pairs",
+        )
+
+    # The best partners of each text make up nearly all groups. What is left to compare
+    # are pairs across groups, which are few however large a group is.
+    best = stored(likely(places.withColumn("root", F.col("node")), across=False), "likely-pairs")
+    links = aligned(best)
+    groups = stored(connected_components(links), "text-groups")
+    grouped = places.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rest = stored(likely(grouped, across=True).join(best, ["a", "b"], "left_anti"), "likely-pairs")
+    more = aligned(rest)
+    if more.isEmpty():
+        return groups
+    return stored(connected_components(links.union(more)), "text-groups")
 
 
 def _grouped_rows(docs: DataFrame, least: float) -> DataFrame:
@@ -205,7 +259,7 @@ def _grouped_rows(docs: DataFrame, least: float) -> DataFrame:
     worded = _keyed(docs.select("doc_id", "text")).where("_node is not null")
     copies = stored(worded.groupBy("_node", "_id").agg(F.count("*").alias("n")), "text-rows")
     firsts = copies.groupBy("_node").agg(F.min("_id").alias("_id"))
-    roots = stored(connected_components(_near_pairs(worded, firsts, least)), "text-groups")
+    roots = _text_groups(worded, firsts, least)
     grouped = firsts.join(roots.withColumnRenamed("node", "_node"), "_node", "left").withColumn(
         "root", F.coalesce("root", "_node")
     )
