@@ -160,16 +160,20 @@ def _likely_pairs(least: float, across: bool):
     return pairs
 
 
+def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.iloc[at : at + 1000]
+            runs = [r.tobytes() for r in text_runs(part["text"])]
+            yield pd.DataFrame({"node": part["_node"].to_numpy(), "runs": runs})
+
+
 def _aligned_pairs(least: float):
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = pd.concat(
-                [batch[["a", "text_a"]].set_axis(["node", "text"], axis=1),
-                 batch[["b", "text_b"]].set_axis(["node", "text"], axis=1)]
-            ).drop_duplicates("node")
-            runs = dict(zip(texts["node"], text_runs(texts["text"])))
             near = [
-                similarity(runs[a], runs[b], least) >= least for a, b in zip(batch["a"], batch["b"])
+                similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) >= least
+                for a, b in zip(batch["runs_a"], batch["runs_b"])
             ]
             yield batch.loc[near, ["a", "b"]]
 
@@ -204,23 +208,24 @@ def _shared_bands(worded: DataFrame) -> DataFrame:
     )
 
 
-def _texts_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``_node, text`` for each of ``nodes``."""
+def _runs_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``node, runs`` for each of ``nodes``: its hashed runs, computed once for all its pairs."""
     # One row per text is chosen before any text moves, so very common texts move once.
     chosen = stored(nodes.toDF("_node").distinct().join(firsts, "_node"), "wanted-texts")
     return stored(
         only_marked(worded, key_marks(chosen, "_node"), "_node")
         .join(chosen, ["_node", "_id"])
         .select("_node", "text")
-        .dropDuplicates(["_node"]),
-        "texts",
+        .dropDuplicates(["_node"])
+        .mapInPandas(_run_batches, "node long, runs binary"),
+        "text-runs",
     )
 
 
 def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
     """``node, root`` for texts that align with another one, directly or through others."""
     places = _shared_bands(worded)
-    texts = _texts_of(places.select("node"), worded, firsts)
+    runs = _runs_of(places.select("node"), worded, firsts)
     order = ["band", "near", "node"]
 
     def likely(rows: DataFrame, across: bool) -> DataFrame:
@@ -235,8 +240,8 @@ def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFram
 
     def aligned(pairs: DataFrame) -> DataFrame:
         return stored(
-            pairs.join(texts.toDF("a", "text_a"), "a")
-            .join(texts.toDF("b", "text_b"), "b")
+            pairs.join(runs.toDF("a", "runs_a"), "a")
+            .join(runs.toDF("b", "runs_b"), "b")
             .mapInPandas(_aligned_pairs(least), "a long, b long"),
             "near-pairs",
         )
