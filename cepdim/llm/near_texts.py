@@ -30,6 +30,9 @@ WINDOW = 500
 PARTNERS = 3
 # Sketches of texts at the asked similarity agree in at least this part of it, in 999 of 1000 cases.
 AGREEMENT = 0.82
+# The same for fine sketches, which hold one run in each of this many ranges of hashes.
+FINE_RANGES = 512
+FINE_AGREEMENT = 0.93
 
 # Stands for a null id, after all others.
 _NO_ID = 2**63 - 1
@@ -65,6 +68,21 @@ def order_sketch(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sketch, band
 
 
+def fine_sketch(runs: np.ndarray) -> np.ndarray:
+    """A byte of the smallest run in each range of hashes, from 1 on; 0 where a range is empty."""
+    ordered = np.sort(runs)
+    ranges, first = np.unique(ordered // np.uint64(2**64 // FINE_RANGES), return_index=True)
+    sketch = np.zeros(FINE_RANGES, dtype=np.uint8)
+    sketch[ranges.astype(np.int64)] = ordered[first] % np.uint64(255) + np.uint64(1)
+    return sketch
+
+
+def _fine_agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of ranges filled in either sketch that hold the same run in both, row by row."""
+    filled = (a | b) > 0
+    return ((a == b) & filled).sum(axis=1) / np.maximum(filled.sum(axis=1), 1)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Runs aligned in order over all runs of both texts; below ``least`` it may read lower.
 
@@ -118,9 +136,15 @@ def _likely_pairs(least: float, across: bool):
     """Pairs of rows of a band whose sketches agree, from rows sorted by band.
 
     Each row is compared with the ``WINDOW`` rows before it. Without ``across``,
-    it is paired with the few that agree most; with it, with all that agree and
-    belong to another group.
+    it is paired with the few that agree most; with it, with all that belong to
+    another group and agree in their fine sketches too, which follow the others.
     """
+    coarse = SKETCHES * PICKS
+
+    def all_pairs(alike, sketches, others) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.nonzero(alike >= AGREEMENT * least)
+        good = _fine_agreement(sketches[a, coarse:], others[b, coarse:]) >= FINE_AGREEMENT * least
+        return a[good], b[good]
 
     def pairs_of(nodes, groups, sketches, known: int) -> Iterator[tuple[int, int]]:
         for at in range(known, len(nodes), 64):
@@ -128,11 +152,15 @@ def _likely_pairs(least: float, across: bool):
             apart = groups[at:end, None] != groups[None, first:end]
             if not apart.any():
                 continue
-            alike = _agreement(sketches[at:end], sketches[first:end])
+            own, others = sketches[at:end], sketches[first:end]
+            alike = _agreement(own[:, :coarse], others[:, :coarse])
             alike[~apart | (np.arange(first, end) >= np.arange(at, end)[:, None])] = 0
-            found = [np.nonzero(alike >= least)] if across else _best_pairs(alike, least)
-            for rows, others in found:
-                yield from zip(nodes[at + rows].tolist(), nodes[first + others].tolist())
+            if across:
+                found = [all_pairs(alike, own, others)]
+            else:
+                found = _best_pairs(alike, AGREEMENT * least)
+            for a, b in found:
+                yield from zip(nodes[at + a].tolist(), nodes[first + b].tolist())
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, tail = None, None
@@ -164,8 +192,14 @@ def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.iloc[at : at + 1000]
-            runs = [r.tobytes() for r in text_runs(part["text"])]
-            yield pd.DataFrame({"node": part["_node"].to_numpy(), "runs": runs})
+            runs = text_runs(part["text"])
+            yield pd.DataFrame(
+                {
+                    "node": part["_node"].to_numpy(),
+                    "runs": [r.tobytes() for r in runs],
+                    "fine": [fine_sketch(r).tobytes() for r in runs],
+                }
+            )
 
 
 def _aligned_pairs(least: float):
@@ -209,7 +243,7 @@ def _shared_bands(worded: DataFrame) -> DataFrame:
 
 
 def _runs_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``node, runs`` for each of ``nodes``: its hashed runs, computed once for all its pairs."""
+    """``node, runs, fine`` for each of ``nodes``: its hashed runs and their fine sketch."""
     # One row per text is chosen before any text moves, so very common texts move once.
     chosen = stored(nodes.toDF("_node").distinct().join(firsts, "_node"), "wanted-texts")
     return stored(
@@ -217,7 +251,7 @@ def _runs_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFram
         .join(chosen, ["_node", "_id"])
         .select("_node", "text")
         .dropDuplicates(["_node"])
-        .mapInPandas(_run_batches, "node long, runs binary"),
+        .mapInPandas(_run_batches, "node long, runs binary, fine binary"),
         "text-runs",
     )
 
@@ -233,15 +267,15 @@ def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFram
             rows.repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select("band", "node", "root", "sketch")
-            .mapInPandas(_likely_pairs(AGREEMENT * least, across), "a long, b long")
+            .mapInPandas(_likely_pairs(least, across), "a long, b long")
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
             .distinct()
         )
 
     def aligned(pairs: DataFrame) -> DataFrame:
         return stored(
-            pairs.join(runs.toDF("a", "runs_a"), "a")
-            .join(runs.toDF("b", "runs_b"), "b")
+            pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
+            .join(runs.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b")
             .mapInPandas(_aligned_pairs(least), "a long, b long"),
             "near-pairs",
         )
@@ -252,7 +286,13 @@ def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFram
     links = aligned(best)
     groups = stored(connected_components(links), "text-groups")
     grouped = places.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = stored(likely(grouped, across=True).join(best, ["a", "b"], "left_anti"), "likely-pairs")
+    roots = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    apart = (
+        grouped.join(roots.where("low < high").select("band"), "band")
+        .join(runs.select("node", "fine"), "node")
+        .withColumn("sketch", F.concat("sketch", "fine"))
+    )
+    rest = stored(likely(apart, across=True).join(best, ["a", "b"], "left_anti"), "likely-pairs")
     more = aligned(rest)
     if more.isEmpty():
         return groups
