@@ -307,30 +307,30 @@ def reload_from_files(
 def apply_changes(
     spark: SparkSession, new_rows: DataFrame, dimension_table: str, tag: str | None = None
 ) -> DataFrame:
-    """Brings the dimension to ``new_rows`` by rewriting only what changed.
+    """Brings the dimension to ``new_rows`` by writing only what changed.
 
     The change set (rows whose copy count differs) is computed against the
-    current version; only the buckets it touches are rewritten, with their
-    complete new content, and removals and additions land in one commit.
-    Buckets whose rows all keep their counts are not rewritten. A second run
-    with the same rows finds no change and commits nothing. The list of
-    touched buckets is bounded by the table's bucket count.
+    current version. Only the copies to add and to remove are written, in one
+    commit. A second run with the same rows finds no change and commits nothing.
     """
-    info = store.version_info(spark, dimension_table)
-    if info is None or not info.bucket_by:
+    if not store.exists(spark, dimension_table):
         publish_dimension(new_rows, dimension_table, tag=tag)
         return store.read(spark, dimension_table)
-    # Computed once: the change set and the rewrite both read these rows.
-    new_rows = new_rows.select(*DIMENSION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    old = store.read(spark, dimension_table)
+    # Computed once: the test below and both writes read these rows.
+    changes = dimension.dimension_change_set(old, new_rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def copies(more: str, fewer: str) -> DataFrame:
+        number = F.sequence(F.lit(1).cast("bigint"), F.col(more) - F.col(fewer))
+        rows = changes.where(F.col(more) > F.col(fewer)).withColumn("__copy", F.explode(number))
+        return rows.select(*DIMENSION_COLUMNS)
+
     try:
-        old = store.read(spark, dimension_table)
-        changes = dimension.dimension_change_set(old, new_rows)
-        bucket = store.bucket_of(info.bucket_by, info.buckets)
-        affected = [r["b"] for r in changes.select(bucket.alias("b")).distinct().collect()]
-        if affected:
-            store.rewrite_buckets(new_rows, dimension_table, affected, tag=tag)
+        if not changes.isEmpty():
+            added, removed = copies("new_count", "old_count"), copies("old_count", "new_count")
+            store.change_rows(added, removed, dimension_table, tag=tag)
     finally:
-        new_rows.unpersist()
+        changes.unpersist()
     return store.read(spark, dimension_table)
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cepdim.functions.text import (
@@ -187,6 +187,35 @@ def read_delimited(spark: SparkSession, folder: str, dialect: str = "legacy") ->
     return split_legacy(checked)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, line`` of every text file in ``folder``, however its lines end.
+
+    Lines are numbered from 1 in each file. A large file is read by several tasks,
+    so lines are counted per block first and the counts of earlier blocks added.
+    """
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min("row").alias("first"), F.count("*").alias("n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    before = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return lines.join(before, ["file_name", "block"]).select(
+        "file_name", (F.col("row") - F.col("first") + F.col("before") + 1).alias("line_no"), "line"
+    )
+
+
+def load_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Loads a folder of ';' files; returns (loaded, quarantined), see ``parse_files``."""
+    return parse_files(read_lines(spark, folder))
+
+
 def parse_files(
     lines: DataFrame,
     file_name: str = "file_name",

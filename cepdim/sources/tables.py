@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     StringType,
@@ -81,6 +83,17 @@ def read_sources(
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
+def _plain_text(value: Column, kind: DataType) -> Column:
+    """``value`` as text; decimals never get an exponent, whatever the session's settings."""
+    text = value.cast("string")
+    if not isinstance(kind, DecimalType) or kind.scale <= 6:
+        return text
+    # Only decimals this close to 0 may be written with an exponent; next to 1 they are not.
+    digits = F.substring((F.abs(value) + F.lit(1)).cast("string"), 2, 40)
+    sign = F.when(value < 0, "-0").otherwise("0")
+    return F.when(F.abs(value) < F.lit(1e-6), F.concat(sign, digits)).otherwise(text)
+
+
 def conform_types(df: DataFrame, max_len: int = MAX_TEXT_LENGTH) -> DataFrame:
     """Staging types: INT, STRING, BOOLEAN, DOUBLE and timestamps kept, the rest text.
 
@@ -93,7 +106,7 @@ def conform_types(df: DataFrame, max_len: int = MAX_TEXT_LENGTH) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if not isinstance(f.dataType, KEPT_TYPES):
-            c = c.cast("string")
+            c = _plain_text(c, f.dataType)
         if isinstance(f.dataType, StringType) or not isinstance(f.dataType, KEPT_TYPES):
             c = F.when(
                 F.length(c) > F.lit(max_len),
@@ -108,38 +121,49 @@ def conform_types(df: DataFrame, max_len: int = MAX_TEXT_LENGTH) -> DataFrame:
 def run_query(
     spark: SparkSession,
     sql: str,
-    views: Mapping[str, DataFrame],
+    read_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
     output_dir: str,
     timeout: float = QUERY_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Runs caller-supplied SQL over the given tables, within a time ceiling.
 
-    The tables are registered as temporary views under their names. The
-    result is written to ``output_dir`` (a new folder) while a timer stands
-    by to cancel the query's jobs once ``timeout`` seconds pass; the written
-    result is returned, so reading it costs nothing more.
+    The query runs in a session of its own, in which the tables that
+    ``read_tables`` reads are views under their names; the caller's views and job
+    group stay as they are. Its result is written to ``output_dir`` (a new
+    folder) and read back. Once ``timeout`` seconds pass, every job of the query
+    is cancelled, also those it starts later, and TimeoutError is raised.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    result = spark.sql(sql)
+    session = spark.newSession()
+    for setting in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+        session.conf.set(setting, spark.conf.get(setting))
     sc = spark.sparkContext
-    group = f"cepdim-query-{uuid.uuid4().hex}"
-    timed_out = threading.Event()
+    tag = f"source-query-{uuid.uuid4().hex}"
+    finished, timed_out = threading.Event(), threading.Event()
 
-    def cancel() -> None:
+    def watch() -> None:
+        if finished.wait(timeout):
+            return
         timed_out.set()
-        sc.cancelJobGroup(group)
+        while not finished.wait(0.2):
+            sc.cancelJobsWithTag(tag)
 
-    timer = threading.Timer(timeout, cancel)
-    sc.setJobGroup(group, "source query with a time ceiling", interruptOnCancel=True)
-    timer.start()
+    watcher = threading.Thread(target=watch, daemon=True)
+    sc.addJobTag(tag)
+    watcher.start()
+    error = None
     try:
+        for name, df in read_tables(session).items():
+            df.createOrReplaceTempView(name)
+        result = session.sql(sql)
         result.write.mode("errorifexists").parquet(output_dir)
     except Exception as exc:
-        if timed_out.is_set():
-            raise TimeoutError(f"source query ran longer than {timeout} s") from exc
-        raise
+        error = exc
     finally:
-        timer.cancel()
-        sc.setLocalProperty("spark.jobGroup.id", None)
+        finished.set()
+        watcher.join()
+        sc.removeJobTag(tag)
+    if timed_out.is_set():
+        raise TimeoutError(f"source query ran longer than {timeout} s") from error
+    if error is not None:
+        raise error
     return spark.read.schema(result.schema).parquet(output_dir)

@@ -120,3 +120,30 @@ def test_read_delimited_layouts(spark, workdir):
         f.write("00000001;BRA;SP;1;A;B;Rua;t\r\n00000002;BRA;SP\r\n")
     with pytest.raises(Exception):
         delimited.read_delimited(spark, bad).collect()
+
+
+def test_folder_loads_files_with_either_line_ending(spark, workdir):
+    # Files made up for the test: CR LF, LF with a byte-order mark, and one with a short line.
+    def line(code):
+        return f"{code};BRA;SP;1;A;B;Rua C;tok"
+
+    files = {
+        "windows.csv": f"{line('00000001')}\r\n{line('00000002')}\r\n",
+        "unix.csv": f"\ufeff{line('00000003')}\n{line('00000004')}\n",
+        "bad.csv": f"{line('00000005')}\n00000006;BRA\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(workdir, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    loaded, quarantined = delimited.load_folder(spark, workdir)
+    got = {(os.path.basename(r.file_name), r.line_no, r.codigo, r.rua_hash) for r in loaded.collect()}
+    assert got == {
+        ("windows.csv", 1, "00000001", "tok"),
+        ("windows.csv", 2, "00000002", "tok"),
+        ("unix.csv", 1, "00000003", "tok"),
+        ("unix.csv", 2, "00000004", "tok"),
+    }
+    assert {(os.path.basename(r.file_name), r.line_no) for r in quarantined.collect()} == {
+        ("bad.csv", 1),
+        ("bad.csv", 2),
+    }

@@ -156,3 +156,23 @@ def test_read_table_csv_keeps_codes_as_text(spark, workdir):
     df = read_table(spark, workdir, "log_cpc", fmt="csv", options={"sep": ";"})
     assert [r["cep"] for r in df.orderBy("cpc_nu").collect()] == ["01234567", "00000001"]
     assert df.schema["cpc_nu"].dataType.simpleString() == "bigint"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_small_decimals_are_staged_without_exponent(spark, ansi):
+    from decimal import Decimal
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        values = ["0.00000001", "-0.00000012", "0", "12.5", "-3.00000001"]
+        df = spark.createDataFrame([(Decimal(v),) for v in values], "d decimal(18,8)")
+        assert [r[0] for r in conform_types(df).collect()] == [
+            "0.00000001",
+            "-0.00000012",
+            "0.00000000",
+            "12.50000000",
+            "-3.00000001",
+        ]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cepdim import jobs
 from cepdim.plans import publish
-from cepdim.schemas import DIMENSION_COLUMNS
+from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA
 from cepdim.sources import delimited, store
 from cepdim.sources.tables import read_table
 from tests.conftest import data_dir
@@ -199,3 +199,26 @@ def test_repeated_upsert_commits_nothing(spark, workdir):
     for _ in range(3):
         publish.upsert_latest(streets, table, key="log_nu", order_by="dt_atualizacao")
     assert len(store.versions(spark, table)) == 1
+
+
+def test_incremental_refresh_writes_only_changed_copies(spark, workdir):
+    # Rows made up for the test; the first occurs three times, the second has NULLs.
+    row = ("01001000", "BRA", "SP", 1, "A", "B", "Rua C", "tok")
+    bare = ("01001001", "BRA", None, None, None, None, None, None)
+    other = ("01001002", "BRA", "SP", 1, "A", "B", "Rua D", "tok")
+    table = os.path.join(workdir, "dim")
+
+    def frame(data):
+        return spark.createDataFrame(data, DIMENSION_SCHEMA)
+
+    publish.publish_dimension(frame([row] * 3 + [bare] * 2), table)
+    for wanted, written in [
+        ([row] * 2 + [bare] * 2, 1),
+        ([row] * 2 + [bare] + [other], 2),
+        ([row] * 4 + [bare] + [other], 2),
+        ([other], 5),
+    ]:
+        assert rows(publish.apply_changes(spark, frame(wanted), table)) == Counter(wanted)
+        assert store.history(spark, table)[-1]["rows_written"] == written
+    store.compact(spark, table)
+    assert rows(store.read(spark, table)) == Counter([other])
