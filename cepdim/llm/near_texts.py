@@ -27,10 +27,14 @@ RUN_WORDS = 5
 SKETCHES = 20
 PICKS = 3
 WINDOW = 500
+# Bands of more texts than this are compared in blocks.
+BLOCK = 250
 PARTNERS = 3
 # Sketches of texts at the asked similarity agree in at least this part of it, in 999 of 1000 cases.
 AGREEMENT = 0.82
-# The same for fine sketches, which hold one run in each of this many ranges of hashes.
+# Where fine sketches decide afterwards, coarse ones only rule out what is clearly apart.
+LOOSE_AGREEMENT = 0.75
+# As AGREEMENT, for fine sketches, which hold one run in each of this many ranges of hashes.
 FINE_RANGES = 512
 FINE_AGREEMENT = 0.93
 
@@ -132,34 +136,20 @@ def _best_pairs(alike: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, n
         alike[rows, best] = 0
 
 
-def _likely_pairs(least: float, across: bool):
-    """Pairs of rows of a band whose sketches agree, from rows sorted by band.
+def _likely_pairs(least: float):
+    """Pairs of rows of a band whose sketches agree most, from rows sorted by band.
 
-    Each row is compared with the ``WINDOW`` rows before it. Without ``across``,
-    it is paired with the few that agree most; with it, with all that belong to
-    another group and agree in their fine sketches too, which follow the others.
+    Each row is compared with the ``WINDOW`` rows before it, which joins most of
+    a group at a cost that does not grow with the group.
     """
-    coarse = SKETCHES * PICKS
-
-    def all_pairs(alike, sketches, others) -> tuple[np.ndarray, np.ndarray]:
-        a, b = np.nonzero(alike >= AGREEMENT * least)
-        good = _fine_agreement(sketches[a, coarse:], others[b, coarse:]) >= FINE_AGREEMENT * least
-        return a[good], b[good]
 
-    def pairs_of(nodes, groups, sketches, known: int) -> Iterator[tuple[int, int]]:
+    def pairs_of(nodes, sketches, known: int) -> Iterator[tuple[int, int]]:
         for at in range(known, len(nodes), 64):
             end, first = min(at + 64, len(nodes)), max(0, at - WINDOW)
-            apart = groups[at:end, None] != groups[None, first:end]
-            if not apart.any():
-                continue
-            own, others = sketches[at:end], sketches[first:end]
-            alike = _agreement(own[:, :coarse], others[:, :coarse])
-            alike[~apart | (np.arange(first, end) >= np.arange(at, end)[:, None])] = 0
-            if across:
-                found = [all_pairs(alike, own, others)]
-            else:
-                found = _best_pairs(alike, AGREEMENT * least)
-            for a, b in found:
+            alike = _agreement(sketches[at:end], sketches[first:end])
+            later = np.arange(first, end) >= np.arange(at, end)[:, None]
+            alike[later | (nodes[at:end, None] == nodes[None, first:end])] = 0
+            for a, b in _best_pairs(alike, AGREEMENT * least):
                 yield from zip(nodes[at + a].tolist(), nodes[first + b].tolist())
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,7 +160,6 @@ def _likely_pairs(least: float, across: bool):
             bands = batch["band"].to_numpy()
             columns = (
                 batch["node"].to_numpy(),
-                batch["root"].to_numpy(),
                 np.stack([np.frombuffer(s, dtype=np.uint8) for s in batch["sketch"]]),
             )
             edges = np.flatnonzero(np.diff(bands)) + 1
@@ -188,6 +177,76 @@ def _likely_pairs(least: float, across: bool):
     return pairs
 
 
+def _pairs_apart(least: float, best: bool):
+    """Pairs of texts of different groups whose sketches agree, from rows sorted by block pair.
+
+    Every row of one block is compared with every row of the other. With ``best``,
+    only the most alike partner of each row is given; without it, all pairs are,
+    each in the first band that both texts have.
+    """
+    coarse = SKETCHES * PICKS
+
+    def alike_rows(own: pd.DataFrame, others: pd.DataFrame, once: bool):
+        """Positions and agreement of alike rows, both sorted by root; ``once`` if they are the same."""
+        roots, other_roots = own["root"].to_numpy(), others["root"].to_numpy()
+        sketches, other_sketches = (
+            np.frombuffer(b"".join(x["sketch"]), dtype=np.uint8).reshape(len(x), -1)
+            for x in (own, others)
+        )
+        for at in range(0, len(own), 64):
+            part = roots[at : at + 64]
+            far = other_roots < part[-1]
+            if not once:
+                far |= other_roots > part[0]
+            far = np.flatnonzero(far)
+            for first in range(0, len(far), WINDOW):
+                near = far[first : first + WINDOW]
+                alike = _agreement(sketches[at : at + 64, :coarse], other_sketches[near, :coarse])
+                apart = (np.greater if once else np.not_equal)(part[:, None], other_roots[near])
+                a, b = np.nonzero((alike >= LOOSE_AGREEMENT * least) & apart)
+                a, b = at + a, near[b]
+                fine = _fine_agreement(sketches[a, coarse:], other_sketches[b, coarse:])
+                good = fine >= FINE_AGREEMENT * least
+                yield a[good], b[good], fine[good]
+
+    def pairs_of(rows: pd.DataFrame) -> pd.DataFrame:
+        once = rows["low"].iloc[0] == rows["high"].iloc[0]
+        own = rows if once else rows[rows["block"] == rows["low"]]
+        others = rows if once else rows[rows["block"] == rows["high"]]
+        found = list(alike_rows(own, others, once)) if len(own) and len(others) else []
+        if not found:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        a, b, fine = map(np.concatenate, zip(*found))
+        left, right = own["node"].to_numpy()[a], others["node"].to_numpy()[b]
+        if best:
+            pairs = pd.DataFrame({"a": left, "b": right, "fine": fine})
+            both = pd.concat([pairs, pairs.rename(columns={"a": "b", "b": "a"})])
+            return both.sort_values("fine", ascending=False).drop_duplicates("a")[["a", "b"]]
+        bands, other_bands = (np.stack(x["bands"].to_numpy()) for x in (own, others))
+        shared = (bands[a] == other_bands[b]).argmax(axis=1)
+        first = bands[a, shared] == rows["band"].iloc[0]
+        return pd.DataFrame({"a": left[first], "b": right[first]})
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys = batch[["band", "low", "high"]].to_numpy()
+            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            if rest and (rest[-1][["band", "low", "high"]].iloc[-1].to_numpy() != keys[0]).any():
+                edges = np.concatenate(([0], edges))
+            start = 0
+            for edge in edges:
+                yield pairs_of(pd.concat([*rest, batch.iloc[start:edge]]))
+                rest, start = [], edge
+            rest.append(batch.iloc[start:])
+        if rest:
+            yield pairs_of(pd.concat(rest))
+
+    return pairs
+
+
 def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
@@ -222,14 +281,18 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_bands(worded: DataFrame) -> DataFrame:
-    """``band, near, node, sketch``: texts by each pick that another text has too."""
-    sketches = stored(
+def _sketches(worded: DataFrame) -> DataFrame:
+    """``node, sketch, bands`` of each text."""
+    return stored(
         worded.select(F.col("_node").alias("node"), "text")
         .mapInPandas(_sketch_batches, "node long, sketch binary, bands array<long>")
         .dropDuplicates(["node"]),
         "sketches",
     )
+
+
+def _shared_bands(sketches: DataFrame) -> DataFrame:
+    """``band, near, node, sketch``: texts by each pick that another text has too."""
     bands = sketches.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     # Within a band, rows are sorted by another sketch value, so similar texts lie close.
@@ -258,19 +321,12 @@ def _runs_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFram
 
 def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
     """``node, root`` for texts that align with another one, directly or through others."""
-    places = _shared_bands(worded)
+    sketches = _sketches(worded)
+    places = _shared_bands(sketches)
     runs = _runs_of(places.select("node"), worded, firsts)
-    order = ["band", "near", "node"]
 
-    def likely(rows: DataFrame, across: bool) -> DataFrame:
-        return (
-            rows.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select("band", "node", "root", "sketch")
-            .mapInPandas(_likely_pairs(least, across), "a long, b long")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .distinct()
-        )
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     def aligned(pairs: DataFrame) -> DataFrame:
         return stored(
@@ -280,23 +336,61 @@ def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFram
             "near-pairs",
         )
 
-    # The best partners of each text make up nearly all groups. What is left to compare
-    # are pairs across groups, which are few however large a group is.
-    best = stored(likely(places.withColumn("root", F.col("node")), across=False), "likely-pairs")
-    links = aligned(best)
-    groups = stored(connected_components(links), "text-groups")
-    grouped = places.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    roots = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = (
-        grouped.join(roots.where("low < high").select("band"), "band")
-        .join(runs.select("node", "fine"), "node")
-        .withColumn("sketch", F.concat("sketch", "fine"))
+    def apart(groups: DataFrame, more_than: int, best: bool) -> DataFrame:
+        """Likely pairs across groups, in bands of more than so many texts."""
+        grouped = places.drop("near").join(groups, "node", "left")
+        grouped = grouped.withColumn("root", F.coalesce("root", "node"))
+        bands = grouped.groupBy("band").agg(
+            F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")
+        )
+        # Copies of a row and the work of one task both grow with the square root of its band.
+        blocks = F.ceil(F.sqrt(F.col("n") / BLOCK))
+        mixed = bands.where((F.col("least") < F.col("most")) & (F.col("n") > more_than))
+        details = runs.select("node", "fine").join(sketches.select("node", "bands"), "node")
+        keys = ["band", "low", "high"]
+        return ordered(
+            grouped.join(mixed.select("band", blocks.alias("blocks")), "band")
+            .join(details, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select(
+                "band",
+                F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"),
+                "block",
+                "root",
+                "node",
+                F.concat("sketch", "fine").alias("sketch"),
+                "bands",
+            )
+            .repartition(*keys)
+            .sortWithinPartitions(*keys, "root")
+            .mapInPandas(_pairs_apart(least, best), "a long, b long")
+        )
+
+    # The best partners of each text make up nearly all groups: first those nearby in the
+    # sort order, then those anywhere in a large band. What is left to compare are pairs
+    # across groups, which are few however large a group is.
+    order = ["band", "near", "node"]
+    tried = stored(
+        ordered(
+            places.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .select("band", "node", "sketch")
+            .mapInPandas(_likely_pairs(least), "a long, b long")
+        ),
+        "likely-pairs",
     )
-    rest = stored(likely(apart, across=True).join(best, ["a", "b"], "left_anti"), "likely-pairs")
-    more = aligned(rest)
-    if more.isEmpty():
-        return groups
-    return stored(connected_components(links.union(more)), "text-groups")
+    links = aligned(tried)
+    groups = stored(connected_components(links), "text-groups")
+    for more_than, best in ((WINDOW, True), (0, False)):
+        rest = apart(groups, more_than, best).join(tried, ["a", "b"], "left_anti")
+        rest = stored(rest, "likely-pairs")
+        more = aligned(rest)
+        if not more.isEmpty():
+            tried, links = tried.union(rest), links.union(more)
+            groups = stored(connected_components(links), "text-groups")
+    return groups
 
 
 def _grouped_rows(docs: DataFrame, least: float) -> DataFrame:
