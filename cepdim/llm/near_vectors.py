@@ -1,16 +1,12 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors of a label.
 
-Each pass describes a vector by the signs of random projections, sorts all
-vectors of a label by those bits, and compares each with a bounded window of its
-neighbours. Similar vectors share leading bits and meet in some pass. Links of
-all passes join into components, and each component's links are then counted
-exactly in blocks.
+A large label is cut into blocks, and each pair of blocks is compared by a task
+of its own. Both the copies of a vector and the work of a task grow with the
+square root of the label's rows, so every link is found and none is estimated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,110 +15,91 @@ from pyspark.sql import functions as F
 from cepdim.llm.components import connected_components
 from cepdim.llm.storage import stored
 
-BITS = 48
 CHUNK = 512
 BLOCK = 2048
 
-_LINK = "a long, b long"
-
 
 def unit_vectors(packed: pd.Series) -> np.ndarray:
     rows = np.stack([np.frombuffer(v, dtype=np.float64) for v in packed])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _sort_keys(packed: pd.Series, passes: int, seed: int) -> np.ndarray:
-    """One number of ``BITS`` projection signs per pass and vector."""
-    vectors = np.stack([np.frombuffer(v, dtype=np.float64) for v in packed])
-    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], passes * BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), passes, BITS)
-    return signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-
-
-def _star_links(rows: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """A link from each row to the smallest row it reaches; ``linked`` is symmetric."""
-    at = np.flatnonzero(linked.sum(1) > 1)
-    if not len(at):
-        return []
-    near, label = linked[np.ix_(at, at)], rows[at]
+def _join(names: np.ndarray, own: np.ndarray, others: np.ndarray, linked: np.ndarray) -> None:
+    """Gives linked positions, and all that share a name with them, one name in ``names``."""
+    at, to = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    linked = linked[np.ix_(at, to)]
+    old = names[own[at]], names[others[to]]
+    if not len(at) or (old[0].min() == max(old[0].max(), old[1].max()) == old[1].min()):
+        return
+    left, right, top = *old, len(names)
     while True:
-        least = np.where(near, label, np.iinfo(np.int64).max).min(1)
-        if (least == label).all():
+        least = np.minimum(left, np.where(linked, right, top).min(axis=1))
+        other = np.minimum(right, np.where(linked, least[:, None], top).min(axis=0))
+        if (least == left).all() and (other == right).all():
             break
-        label = least
-    return [(a, b) for a, b in zip(rows[at].tolist(), label.tolist()) if a != b]
-
-
-def _window_links(window: int, threshold: float):
-    """Links among neighbours in rows sorted by group, across Arrow batches."""
-
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, tail_rows, tail = None, None, None
-        for batch in batches:
-            found = []
-            for group, part in batch.groupby(["pass", "label", "size"], sort=False):
-                vectors, rows = unit_vectors(part["vector"]), part["row"].to_numpy()
-                if group == last:
-                    vectors, rows = np.vstack((tail, vectors)), np.concatenate((tail_rows, rows))
-                for at in range(0, len(rows), CHUNK):
-                    near = slice(max(0, at - window), at + CHUNK)
-                    own = vectors[near]
-                    found += _star_links(rows[near], own @ own.T >= threshold)
-                last, tail_rows, tail = group, rows[-window:], vectors[-window:]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return links
-
-
-def _count_links(threshold: float):
-    def count(part: pd.DataFrame) -> pd.DataFrame:
-        vectors = unit_vectors(part["vector"])
+        left, right = least, other
+    before, after = np.concatenate(old), np.concatenate((left, right))
+    renamed = np.arange(top)
+    while (renamed[before] != renamed[after]).any():
+        least = np.minimum(renamed[before], renamed[after])
+        np.minimum.at(renamed, before, least)
+        np.minimum.at(renamed, after, least)
+    names[:] = renamed[names]
+
+
+def _block_links(threshold: float):
+    """Each row's number of links in a pair of blocks, and one row that they lead to."""
+
+    def links(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("root", kind="stable")
+        vectors, row = unit_vectors(part["vector"]), part["row"].to_numpy()
         root, block = part["root"].to_numpy(), part["block"].to_numpy()
-        across = part["low"].iloc[0] != part["high"].iloc[0]
-        n = np.zeros(len(part), dtype=np.int64)
-        for at in range(0, len(part), CHUNK):
-            rows = slice(at, at + CHUNK)
-            linked = (vectors[rows] @ vectors.T >= threshold) & (root[rows, None] == root)
-            if across:
-                linked &= block[rows, None] != block
-            n[rows] = linked.sum(1) - (0 if across else 1)
-        return pd.DataFrame({"row": part["row"], "n": n})
+        low, high = part["low"].iloc[0], part["high"].iloc[0]
+        own, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        n, names = np.zeros(len(part), dtype=np.int64), np.arange(len(part))
+        for i in range(0, len(own), CHUNK):
+            a = own[i : i + CHUNK]
+            for j in range(i if low == high else 0, len(others), CHUNK):
+                b = others[j : j + CHUNK]
+                linked = (vectors[a] @ vectors[b].T >= threshold) & (root[a, None] == root[b])
+                if low == high:
+                    linked &= a[:, None] < b
+                if linked.any():
+                    n[a] += linked.sum(axis=1)
+                    n[b] += linked.sum(axis=0)
+                    _join(names, a, b, linked)
+        found = n > 0
+        return pd.DataFrame({"row": row[found], "n": n[found], "to": row[names[found]]})
 
-    return count
+    return links
 
 
-def _exact_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """``row, n_links`` for rows of components, by comparing blocks of each component.
+def _all_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``row, n, to`` for linked rows of each pair of blocks.
 
-    Components of up to ``BLOCK`` rows share groups; larger ones are cut into
+    Labels of up to ``BLOCK`` rows share groups; larger ones are cut into
     blocks, and each pair of blocks is a group of its own.
     """
-    sizes = stored(members.groupBy("root").agg(F.count("*").alias("n")), "component-sizes")
+    rooted = vectors.withColumn("root", F.xxhash64("label", "size"))
+    sizes = stored(rooted.groupBy("root").agg(F.count("*").alias("n")), "label-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    blocks = F.ceil(F.col("n") / BLOCK)
+    blocks = F.ceil(F.sqrt(F.col("n") / BLOCK))
     shared = F.pmod(F.xxhash64("root"), F.lit(-(-total // BLOCK) or 1))
-    dealt = (
-        members.join(sizes, "root")
+    return (
+        rooted.join(F.broadcast(sizes), "root")
         .withColumn("block", F.pmod(F.xxhash64("row"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .withColumn("group", F.when(blocks == 1, shared).otherwise(F.col("root")))
         .withColumn("large", blocks > 1)
+        .select("large", "size", "group", "low", "high", "block", "root", "row", "vector")
+        .groupBy("large", "size", "group", "low", "high")
+        .applyInPandas(_block_links(threshold), "row long, n long, to long")
     )
-    counted = dealt.groupBy("large", "group", "low", "high").applyInPandas(
-        _count_links(threshold), "row long, n long"
-    )
-    return counted.groupBy("row").agg(F.sum("n").alias("n_links"))
 
 
-def near_vectors(
-    vectors: DataFrame,
-    threshold: float = 0.98,
-    passes: int = 6,
-    window: int = 384,
-    seed: int = 7,
-) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
     Two vectors link when their labels are equal and their cosine, in double
@@ -156,25 +133,13 @@ def near_vectors(
         "row", "label", F.size("embedding").alias("size"), pack("embedding").alias("vector")
     )
 
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby("size", sort=False):
-                keys = _sort_keys(part["vector"], passes, seed)
-                for i in range(passes):
-                    yield part.assign(**{"pass": i, "key": keys[:, i]})
-
-    order = ["pass", "label", "size", "key", "row"]
-    label = vectors.schema["label"].dataType.simpleString()
-    links = (
-        usable_rows.mapInPandas(
-            keyed, f"row long, label {label}, size int, vector binary, pass int, key long"
-        )
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_window_links(window, threshold), _LINK)
+    links = stored(_all_links(usable_rows, threshold), "vector-links")
+    counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
+    members = stored(
+        connected_components(links.select(F.col("row").alias("a"), F.col("to").alias("b")))
+        .withColumnRenamed("node", "row"),
+        "components",
     )
-    members = stored(connected_components(links).withColumnRenamed("node", "row"), "components")
-    counts = _exact_counts(usable_rows.select("row", "vector").join(members, "row"), threshold)
     linked = numbered.select("row", "vec_id").join(members, "row")
     names = linked.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     found = members.join(counts, "row").join(names, "root").drop("root")
