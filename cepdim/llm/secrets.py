@@ -8,6 +8,7 @@ random string, so few characters per token mark a string nobody wrote by hand.
 from __future__ import annotations
 
 import base64
+import bisect
 import functools
 import os
 import re
@@ -46,7 +47,10 @@ KNOWN = re.compile(
     r"|[0-9a-fA-F]{128}"  # digests by length
 )
 DIGEST_NAME = re.compile(r"(sha-?\d*|md5|digest|checksum|integrity|commit|etag|uuid)\W{0,3}$", re.I)
-LINK = re.compile(r"(https?://|www\.)\S*$", re.I)
+# A link; its group is the host, which is public.
+LINK = re.compile(r"(?:https?://|www\.)(?:[^\s/?#@]*@)?([^\s/?#@]*)\S*", re.I)
+STEP = re.compile(r"[/=]")
+LEAST = 20  # characters of a string that is tested, as in PIECE
 
 # The pattern that splits text before byte-pair merging, as the vocabulary expects it.
 SPLIT = (
@@ -63,22 +67,46 @@ def _encoding(vocabulary: str):
     return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_public(text: str, start: int, piece: str) -> bool:
+    return bool(KNOWN.fullmatch(piece) or DIGEST_NAME.search(text[max(0, start - 16) : start]))
+
+
 def _is_random(text: str, start: int, piece: str, vocabulary: str, ratio: float) -> bool:
     if not (re.search(r"[0-9]", piece) and re.search(r"[A-Za-z]", piece)):
         return False
-    if KNOWN.fullmatch(piece):
-        return False
-    before = text[max(0, start - 200) : start]
-    if DIGEST_NAME.search(before[-16:]) or LINK.search(before):
+    if _is_public(text, start, piece):
         return False
     return len(piece) < ratio * len(_encoding(vocabulary).encode_ordinary(piece))
 
 
+def _disjoint(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, overlapping ones as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
+def _without(start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of a stretch of text, less disjoint ``cuts``, in parts long enough to judge."""
+    parts = []
+    for at in range(max(0, bisect.bisect(cuts, (start,)) - 1), len(cuts)):
+        first, last = cuts[at]
+        if first >= end:
+            break
+        parts.append((start, first))
+        start = max(start, last)
+    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= LEAST]
+
+
 def secrets_of(text: str | None, vocabulary: str, ratio: float) -> list[tuple[int, int, str, int]]:
     """``(start, rank of kind, kind, end)`` of each secret, in order.
 
-    Positions count code points. Random strings that touch a secret found by
-    form are left out, since that secret already covers them.
+    Positions count code points. Of a string that holds a secret found by form,
+    only the rest is tested for randomness. In links, the user, each step of the
+    path and each value are strings of their own.
     """
     if not text:
         return []
@@ -87,12 +115,17 @@ def secrets_of(text: str | None, vocabulary: str, ratio: float) -> list[tuple[in
     ]
     found += [(m.start(), 1, "access", m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, "hex", m.end()) for m in HEX.finditer(text)]
-    by_form = list(found)
+    by_form = [(start, end) for start, _, _, end in found]
+    links = list(LINK.finditer(text))
+    hosts = [m.span(1) for m in links]
+    marks = [i.span() for m in links for i in STEP.finditer(text, *m.span())]
+    cuts = _disjoint(by_form + hosts + marks)
     for m in PIECE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, _, end in by_form):
+        if _is_public(text, m.start(), m[0]):
             continue
-        if _is_random(text, m.start(), m[0], vocabulary, ratio):
-            found.append((m.start(), 3, "random", m.end()))
+        for start, end in _without(m.start(), m.end(), cuts):
+            if _is_random(text, start, text[start:end], vocabulary, ratio):
+                found.append((start, 3, "random", end))
     return sorted(found)
 
 
