@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import EXACT, FOLDED
-from cepdim.plans import addresses, changes, diagnostics, dimension
+from cepdim.plans import (
+    addresses,
+    changes,
+    diagnostics,
+    dimension,
+    past_exports,
+    profile,
+    regions,
+    renamed,
+)
 from cepdim.sources.delimited import parse_files
 from cepdim.sources.tables import conform_types, read_sources, read_table
 
@@ -66,6 +75,20 @@ def street_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def retired_code_successors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every street code no longer in use, the code that applies now."""
+    return changes.retired_code_successors(
+        read_table(spark, source_dir, "log_logradouro"),
+        read_table(spark, source_dir, "log_logradouro_delta"),
+    )
+
+
+def audit_past_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exported lines that were wrong when exported, and those that went out of date since."""
+    lines = read_table(spark, source_dir, "export_lines")
+    return past_exports.audit_past_exports(lines, street_history(spark, source_dir))
+
+
 def current_dimension(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     """The rows the published dimension holds once all delivered street changes apply."""
     tables = read_sources(spark, source_dir)
@@ -160,6 +183,33 @@ def build_postal_dimension(spark: SparkSession, source_dir: str, salt: str) -> D
     return dimension.build_dimension(merged, salt)
 
 
+def city_code_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken ranges of published codes that belong to a single city."""
+    return regions.city_code_ranges(read_table(spark, source_dir, "dim_postal"))
+
+
+def refresh_impact_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes that a refresh would keep, add and remove, by region, sector and city."""
+    old = read_table(spark, source_dir, "dim_postal")
+    return regions.refresh_impact(old, _published_addresses(spark, source_dir))
+
+
+def renamed_streets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Street names that vanished from the dimension, with the new names that replace them."""
+    old = read_table(spark, source_dir, "dim_postal")
+    return renamed.renamed_streets(old, _published_addresses(spark, source_dir))
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the published dimension determine which others."""
+    return profile.column_dependencies(read_table(spark, source_dir, "dim_postal"))
+
+
+def _published_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    merged = addresses.consolidate(read_sources(spark, source_dir), FOLDED)
+    return dimension.published_addresses(merged)
+
+
 def street_label_tokens(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
     """The token of every distinct street label."""
     tables = read_sources(spark, source_dir, ("log_logradouro",))
@@ -186,3 +236,9 @@ def recoded_addresses(spark: SparkSession, source_dir: str, salt: str) -> DataFr
     """Published addresses whose code no longer applies, with their present codes."""
     old = read_table(spark, source_dir, "dim_postal")
     return changes.recoded_addresses(old, build_postal_dimension(spark, source_dir, salt))
+
+
+def rekeyed_street_tokens(spark: SparkSession, source_dir: str, salt: str) -> DataFrame:
+    """Street tokens published under an earlier salt, mapped to those of ``salt``."""
+    old = read_table(spark, source_dir, "dim_postal")
+    return dimension.rekeyed_tokens(old, build_postal_dimension(spark, source_dir, salt))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.text import fold
 from cepdim.schemas import SOURCE_SCHEMAS
+from cepdim.sources.scratch import stored
 
 STREET_COLUMNS = SOURCE_SCHEMAS["log_logradouro"].fieldNames()
 HISTORY_COLUMNS = ("ufe_sg", "loc_nu", "bai_nu_ini", "tlo_tx", "log_no", "cep")
@@ -92,3 +93,64 @@ def recoded_addresses(old: DataFrame, new: DataFrame) -> DataFrame:
             "new_codes",
         )
     )
+
+
+def code_moves(streets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What street changes did to codes; returns (moves, codes in use).
+
+    A move is a change after which its street no longer has the code it had just
+    before: (mud_nu, old_code, next_code), ``next_code`` NULL where the street then has
+    none. The codes in use are those streets have after all changes.
+    """
+    exported = streets.groupBy("log_nu").agg(F.min("cep").alias("cep"))
+    withdrawn = F.col("log_operacao").eqNullSafe(WITHDRAWN)
+    changed = changes.groupBy("log_nu", "mud_nu").agg(
+        F.min(F.when(~withdrawn, F.col("cep"))).alias("cep")
+    )
+    steps = exported.select("log_nu", F.lit(None).cast("bigint").alias("mud_nu"), "cep")
+    in_order = Window.partitionBy("log_nu").orderBy(F.col("mud_nu").asc_nulls_first())
+    steps = steps.unionByName(changed).select(
+        "mud_nu",
+        F.lag("cep").over(in_order).alias("old_code"),
+        F.col("cep").alias("next_code"),
+        F.lead("log_nu").over(in_order).isNull().alias("last"),
+    )
+    left = F.col("old_code").isNotNull() & ~F.col("old_code").eqNullSafe(F.col("next_code"))
+    in_use = steps.where(F.col("last") & F.col("next_code").isNotNull())
+    return (
+        steps.where(left).select("mud_nu", "old_code", "next_code"),
+        in_use.select(F.col("next_code").alias("code")).distinct(),
+    )
+
+
+def retired_code_successors(streets: DataFrame, changes: DataFrame) -> DataFrame:
+    """For every street code that no street has any more, the code that applies now.
+
+    A retired code's successor is the code its street took in the latest change that
+    left it. Successors are followed until one is in use (``final_code``) or there is
+    none (NULL); ``moves`` counts those followed. Each round doubles the stretch that
+    every row has followed, so a chain of n successors takes about log2(n) rounds.
+    Chains always end: each successor was left by a later change than the code before it.
+    """
+    moves, in_use = code_moves(streets, changes)
+    latest = moves.groupBy("old_code").agg(F.max_by("next_code", "mud_nu").alias("final_code"))
+    links = latest.join(in_use, F.col("old_code") == F.col("code"), "left_anti").select(
+        "old_code",
+        "final_code",
+        F.col("final_code").isNotNull().cast("bigint").alias("moves"),
+        F.lit(True).alias("open"),
+    )
+    links = stored(links, "code-successors")
+    while not links.where("open").isEmpty():
+        onward = links.select(
+            F.col("old_code").alias("at"), F.col("final_code").alias("next"), F.col("moves").alias("more")
+        )
+        retired = F.col("at").isNotNull()
+        links = links.join(onward, F.col("final_code") == F.col("at"), "left").select(
+            "old_code",
+            F.when(retired, F.col("next")).otherwise(F.col("final_code")).alias("final_code"),
+            (F.col("moves") + F.coalesce("more", F.lit(0))).alias("moves"),
+            retired.alias("open"),
+        )
+        links = stored(links, "code-successors")
+    return links.drop("open")

@@ -45,12 +45,39 @@ def to_dimension(df: DataFrame) -> DataFrame:
 
 def build_dimension(addresses: DataFrame, salt: str) -> DataFrame:
     """Published rows from merged addresses: one per address row, repeats kept."""
-    renamed = to_dimension(pseudonymize(addresses, "rua", salt, out="rua_hash"))
-    cleaned = [
-        (empty_to_null(strip_quotes(c)) if c in TEXT_COLUMNS else F.col(c)).alias(c)
-        for c in DIMENSION_COLUMNS
-    ]
-    return renamed.select(*cleaned)
+    return _cleaned(to_dimension(pseudonymize(addresses, "rua", salt, out="rua_hash")))
+
+
+def published_addresses(addresses: DataFrame) -> DataFrame:
+    """The published rows without their token, for comparisons that need no salt."""
+    return _cleaned(addresses.withColumnRenamed("cep", "codigo"))
+
+
+def _cleaned(df: DataFrame) -> DataFrame:
+    """Quotes removed from every text column, and empty text made NULL."""
+    return df.select(
+        *[
+            (empty_to_null(strip_quotes(c)) if c in TEXT_COLUMNS else F.col(c)).alias(c)
+            for c in df.columns
+        ]
+    )
+
+
+def rekeyed_tokens(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Published street tokens and those that the same street text has in ``new``.
+
+    ``old`` may have been made with a salt that is no longer known: rows meet by their
+    street text, byte for byte. Streets that differ only in quotes are published alike
+    with different tokens, so an old token may have several new ones; one whose text
+    ``new`` lacks has NULL.
+    """
+    hashed = F.col("rua").isNotNull() & F.col("rua_hash").isNotNull()
+    before = old.where(hashed).select("rua", F.col("rua_hash").alias("old_hash")).distinct()
+    now = new.where(hashed).select("rua", F.col("rua_hash").alias("new_hash")).distinct()
+    tokens = before.join(now, "rua", "left").groupBy("old_hash").agg(
+        F.collect_set("new_hash").alias("new")
+    )
+    return tokens.select("old_hash", F.explode_outer("new").alias("new_hash"))
 
 
 def street_label_tokens(tables: Tables, salt: str) -> DataFrame:

@@ -23,7 +23,7 @@ from cepdim.operators.relational import FOLDED
 from cepdim.plans import addresses, dimension
 from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA, SOURCE_TABLES
 from cepdim.sources import paths, store
-from cepdim.sources.delimited import parse_files, write_legacy
+from cepdim.sources.delimited import load_folder, parse_files, write_legacy
 from cepdim.sources.tables import conform_types, read_sources, read_table
 
 # Buckets of a published dimension: changes rewrite only the buckets they touch.
@@ -304,6 +304,25 @@ def reload_from_files(
     return store.read(spark, dimension_table)
 
 
+def load_export_folder(
+    spark: SparkSession, folder: str, loaded_table: str, quarantine_table: str
+) -> DataFrame:
+    """Loads a folder of numbered ';' files (``<number>.csv``), each accepted or refused whole.
+
+    Parsed lines are appended to ``loaded_table``; the lines of malformed files go to
+    ``quarantine_table`` as they are. Returns the loaded lines: ``file_no``, ``line_pos``
+    (from 1 within the file) and the eight dimension columns.
+    """
+    loaded, quarantined = load_folder(spark, folder)
+    number = F.regexp_extract("file_name", r"([0-9]+)\.csv$", 1).cast("bigint")
+    loaded = loaded.select(
+        number.alias("file_no"), F.col("line_no").alias("line_pos"), *DIMENSION_COLUMNS
+    )
+    store.append(loaded, loaded_table)
+    store.append(quarantined, quarantine_table)
+    return store.read(spark, loaded_table)
+
+
 def apply_changes(
     spark: SparkSession, new_rows: DataFrame, dimension_table: str, tag: str | None = None
 ) -> DataFrame:

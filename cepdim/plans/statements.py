@@ -7,8 +7,10 @@ list plus tokens) are put together here from the ``.sql`` files.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from cepdim.plans import sql_text, with_relations
-from cepdim.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from cepdim.schemas import DIMENSION_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 SOURCES = "cepdim.sources"
 
@@ -156,3 +158,55 @@ def streamed_street_tokens(salt: str) -> str:
             ("salted_tokens", salted_tokens(salt)),
         ],
     )
+
+
+def _over_published_addresses(name: str) -> str:
+    """A statement over ``published_addresses``, the rows a new build would publish."""
+    text = ("pais", "uf", "cidade", "bairro", "rua")
+    cleaned = ", ".join(f"nullif(replace({c}, '\"', ''), '') AS {c}" for c in text)
+    published = (
+        "SELECT nullif(replace(cep, '\"', ''), '') AS codigo, cod_cidade, "
+        f"{cleaned} FROM consolidated_addresses"
+    )
+    relations = [
+        ("consolidated_addresses", consolidated_addresses()),
+        ("published_addresses", published),
+    ]
+    return with_relations(sql_text(name), relations)
+
+
+def refresh_impact() -> str:
+    return _over_published_addresses("refresh_impact")
+
+
+def renamed_streets() -> str:
+    return _over_published_addresses("renamed_streets")
+
+
+def audit_past_exports() -> str:
+    return with_relations(
+        sql_text("audit_past_exports"), [("street_history", sql_text("street_history"))]
+    )
+
+
+def rekeyed_tokens(salt: str) -> str:
+    return with_relations(
+        sql_text("rekeyed_tokens"), [("published_dimension", published_dimension(salt))]
+    )
+
+
+def column_dependencies() -> str:
+    """One count per rule, put together for all pairs and triples of columns."""
+    columns = DIMENSION_COLUMNS
+    determinants = [(c,) for c in columns] + list(combinations(columns, 2))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{','.join(d)}' AS determinant, '{c}' AS dependent,"
+        " coalesce(sum(n), 0)::BIGINT AS row_count, count(*) AS value_count,"
+        " coalesce(sum(n - most), 0)::BIGINT AS violations FROM ("
+        f"SELECT sum(n) AS n, max(n) AS most FROM (SELECT {','.join(d)}, {c}, count(*) AS n"
+        f" FROM dim_postal WHERE {' AND '.join(f'{k} IS NOT NULL' for k in d)} GROUP BY ALL)"
+        f" GROUP BY {','.join(d)})"
+        for d in determinants
+        for c in columns
+        if c not in d
+    )

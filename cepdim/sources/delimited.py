@@ -188,16 +188,19 @@ def read_delimited(spark: SparkSession, folder: str, dialect: str = "legacy") ->
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, line_no, line`` of every text file in ``folder``, however its lines end.
+    """``file_name, line_no, line`` of every text file in ``folder``.
+
+    A line ends at LF; one CR right before it belongs to the ending, any other CR to the
+    line. All byte-order marks at the start of a file are dropped.
 
     Lines are numbered from 1 in each file. A large file is read by several tasks,
     so lines are counted per block first and the counts of earlier blocks added.
     """
-    lines = spark.read.text(folder).select(
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     blocks = lines.groupBy("file_name", "block").agg(
         F.min("row").alias("first"), F.count("*").alias("n")
@@ -206,9 +209,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     before = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    return lines.join(before, ["file_name", "block"]).select(
+    numbered = lines.join(before, ["file_name", "block"]).select(
         "file_name", (F.col("row") - F.col("first") + F.col("before") + 1).alias("line_no"), "line"
     )
+    unmarked = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}+", "")
+    return numbered.withColumn("line", F.when(F.col("line_no") == 1, unmarked).otherwise(F.col("line")))
 
 
 def load_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -216,6 +221,20 @@ def load_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return parse_files(read_lines(spark, folder))
 
 
+def _unmarked(line: str, first: F.Column) -> F.Column:
+    """The line without the byte-order mark that opens a file's first line."""
+    marked = first & F.col(line).startswith(BYTE_ORDER_MARK)
+    rest = F.col(line).substr(F.lit(2), F.length(F.col(line)))
+    return F.when(marked, rest).otherwise(F.col(line))
+
+
+def without_marks(lines: DataFrame) -> DataFrame:
+    """``line_no, file_name, line`` with the byte-order mark that opens a file dropped."""
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("__first"))
+    text = _unmarked("line", F.col("line_no") == F.col("__first")).alias("line")
+    return lines.join(first, "file_name").select("line_no", "file_name", text)
+
+
 def parse_files(
     lines: DataFrame,
     file_name: str = "file_name",
@@ -247,11 +266,7 @@ def parse_files(
     )
     joined = checked.join(per_file, checked[file_name] == per_file["__file"], "inner")
     good = joined.where(F.col("__bad_lines") == 0)
-    text = F.when(
-        (F.col(line_no) == F.col("__first")) & F.col(line).startswith(BYTE_ORDER_MARK),
-        F.col(line).substr(F.lit(2), F.length(F.col(line))),
-    ).otherwise(F.col(line))
-    parsed = good.withColumn(line, text)
+    parsed = good.withColumn(line, _unmarked(line, F.col(line_no) == F.col("__first")))
     loaded = parsed.select(
         F.col(file_name).alias("file_name"),
         F.col(line_no).alias("line_no"),

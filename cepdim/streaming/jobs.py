@@ -22,7 +22,7 @@ from cepdim.functions.text import replace_delimiter, street_label
 from cepdim.functions.token import check_salt, street_token
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import FOLDED
-from cepdim.plans import addresses
+from cepdim.plans import addresses, changes
 from cepdim.schemas import ADDRESS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES
 from cepdim.sources import paths, store
 from cepdim.sources.delimited import parse_files
@@ -89,6 +89,31 @@ def load_export_files(
     run_available(lines.writeStream.foreachBatch(each_batch), checkpoint_dir)
 
 
+def follow_street_changes(deliveries: DataFrame, changes_table: str, checkpoint_dir: str) -> None:
+    """Remembers the newest change of every street while deliveries arrive in any order.
+
+    Spark keeps the change with the highest ``mud_nu`` per street in the stream's state,
+    withdrawals too, so an older change that comes late finds the newer one and alters
+    nothing. Each micro-batch appends the present state of the streets it brought to
+    ``changes_table``; :func:`current_streets` reads the table of streets from it.
+    """
+    spark = deliveries.sparkSession
+    columns = [c for c in deliveries.columns if c != "log_nu"]
+    newest = deliveries.groupBy("log_nu").agg(F.max_by(F.struct(*columns), "mud_nu").alias("c"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, changes_table, tag=batch_tag(spark, checkpoint_dir, batch_id))
+
+    writer = newest.select("log_nu", "c.*").writeStream.outputMode("update")
+    run_available(writer.foreachBatch(each_batch), checkpoint_dir)
+
+
+def current_streets(streets: DataFrame, changes_table: str) -> DataFrame:
+    """One row per street that exists, by the exported ``streets`` and the changes followed."""
+    exported = streets.dropDuplicates(["log_nu"])
+    return changes.current_streets(exported, store.read(streets.sparkSession, changes_table))
+
+
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     """The six source streams as one stream of (table, row as JSON).
 

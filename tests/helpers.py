@@ -25,7 +25,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
-    return v
+    return tuple(_norm(x) for x in v) if isinstance(v, list) else v
 
 
 def rows_of(df) -> Counter:

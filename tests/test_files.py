@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cepdim import jobs
+from cepdim.plans import publish
 from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA
-from cepdim.sources import delimited
+from cepdim.sources import delimited, store
 from tests.conftest import data_dir
 
 # A salt made up for the tests.
@@ -147,3 +148,29 @@ def test_folder_loads_files_with_either_line_ending(spark, workdir):
         ("bad.csv", 1),
         ("bad.csv", 2),
     }
+
+
+def test_lines_end_at_lf_only(spark, workdir):
+    # A file made up for the test: a lone CR inside a field, two byte-order marks, an empty line.
+    with open(os.path.join(workdir, "1.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write("\ufeff\ufeffa\rb\r\n\ufeffc\r\r\n\nd")
+    rows = delimited.read_lines(spark, workdir).collect()
+    assert {r.line_no: r.line for r in rows} == {1: "a\rb", 2: "\ufeffc\r", 3: "", 4: "d"}
+
+
+def test_export_folder_loads_or_refuses_each_file(spark, workdir):
+    # Files made up for the test.
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+    good, short = "00000001;BRA;SP;1;A;B;Rua;t", "00000002;BRA;SP"
+    for name, text in {"7.csv": f"{good}\r\n{good}\r\n", "12.csv": f"{good}\n{short}\n"}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    tables = os.path.join(workdir, "loaded"), os.path.join(workdir, "refused")
+    loaded = publish.load_export_folder(spark, folder, *tables)
+    assert sorted((r.file_no, r.line_pos, r.codigo) for r in loaded.collect()) == [
+        (7, 1, "00000001"),
+        (7, 2, "00000001"),
+    ]
+    refused = store.read(spark, tables[1]).collect()
+    assert sorted((r.line, r.bad_line) for r in refused) == [(good, False), (short, True)]

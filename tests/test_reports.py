@@ -24,6 +24,13 @@ CASES = [
     ("staged_postal_units", jobs.staged_postal_units, statements.staged_postal_units),
     ("audit_export_lines", jobs.audit_export_lines, statements.bad_export_lines),
     ("load_postal_file", jobs.load_postal_file, statements.postal_file_lines),
+    ("street_history", jobs.street_history, lambda: sql_text("street_history")),
+    ("retired_code_successors", jobs.retired_code_successors, lambda: sql_text("retired_code_successors")),
+    ("audit_past_exports", jobs.audit_past_exports, statements.audit_past_exports),
+    ("city_code_ranges", jobs.city_code_ranges, lambda: sql_text("city_code_ranges")),
+    ("refresh_impact_by_region", jobs.refresh_impact_by_region, statements.refresh_impact),
+    ("renamed_streets", jobs.renamed_streets, statements.renamed_streets),
+    ("column_dependencies", jobs.column_dependencies, statements.column_dependencies),
 ]
 
 SALTED = [
@@ -32,6 +39,7 @@ SALTED = [
     ("token_mismatches", jobs.token_mismatches, statements.token_mismatches),
     ("dimension_change_set", jobs.dimension_change_set, statements.dimension_change_set),
     ("unexportable_dimension_rows", jobs.unexportable_dimension_rows, statements.unexportable_dimension_rows),
+    ("rekeyed_street_tokens", jobs.rekeyed_street_tokens, statements.rekeyed_tokens),
 ]
 
 

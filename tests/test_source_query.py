@@ -7,6 +7,8 @@ import time
 
 import pytest
 
+from cepdim.plans.reports import run_reports
+from cepdim.sources import store
 from cepdim.sources.tables import read_sources, run_query
 from tests.conftest import data_dir
 
@@ -58,3 +60,22 @@ def test_ceiling_passed_between_jobs_raises(spark, workdir):
 
     with pytest.raises(TimeoutError):
         run_query(spark, "SELECT * FROM numbers", slow_tables, os.path.join(workdir, "r"), timeout=0.3)
+
+
+def test_each_report_ends_on_its_own(spark, workdir):
+    reports = {
+        "broken": "SELECT * FROM no_such_table",
+        "slow": "SELECT sum(a.id * b.id) AS s FROM range(200000) a JOIN range(200000) b ON a.id % 7 = b.id % 7",
+        "good one": "SELECT count(*) AS n FROM numbers",
+    }
+    tables = lambda session: {"numbers": session.range(5)}
+    results = run_reports(spark, reports, tables, os.path.join(workdir, "r"), timeout=5)
+    assert {name: df.first()["n"] for name, df in results.items()} == {"good one": 5}
+    outcomes = {r.report: r for r in store.read(spark, os.path.join(workdir, "r", "outcomes")).collect()}
+    assert {name: r.succeeded for name, r in outcomes.items()} == {
+        "broken": False,
+        "slow": False,
+        "good one": True,
+    }
+    assert "no_such_table" in outcomes["broken"].error
+    assert outcomes["slow"].error.startswith("TimeoutError")

@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from cepdim import jobs
+from cepdim.plans import sql_text
 from cepdim.plans.addresses import consolidate
 from cepdim.schemas import SOURCE_TABLES
 from cepdim.sources import store
@@ -20,6 +23,7 @@ from cepdim.sources.tables import read_sources
 from cepdim.streaming import jobs as streaming
 from cepdim.streaming.sources import stream_table
 from tests.conftest import data_dir
+from tests.helpers import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 # A salt made up for the tests.
 SALT = "fixture-salt"
@@ -172,3 +176,28 @@ def test_a_second_stream_adds_its_rows(spark, workdir):
         )
     once = rows(jobs.load_postal_file(spark, SF))
     assert rows(store.read(spark, loaded)) == Counter({r: 2 * n for r, n in once.items()})
+
+
+def test_current_streets_do_not_depend_on_the_order_of_deliveries(spark, workdir):
+    changes = pq.read_table(os.path.join(SF, "log_logradouro_delta.parquet"))
+    numbers = sorted(set(changes["ent_nu"].to_pylist()))
+    orders = [
+        numbers,
+        [*reversed(numbers), numbers[-1]],  # the latest comes first, and once more at the end
+        [*numbers[::2], *numbers[1::2]],
+    ]
+    streets = read_sources(spark, SF, ("log_logradouro",))["log_logradouro"]
+    expected = sql_rows(duckdb_over(SF), sql_text("current_streets"))
+    for case, order in enumerate(orders):
+        landing = os.path.join(workdir, str(case))
+        folder = os.path.join(landing, "log_logradouro_delta.parquet")
+        table, ckpt = os.path.join(landing, "changes"), os.path.join(landing, "ckpt")
+        os.makedirs(folder)
+        # The stream stops after every third of the deliveries and starts again.
+        third = len(order) // 3 + 1
+        for start in range(0, len(order), third):
+            arrived = [changes.filter(pc.field("ent_nu") == n) for n in order[start : start + third]]
+            pq.write_table(pa.concat_tables(arrived), os.path.join(folder, f"part-{start:03d}.parquet"))
+            stream = stream_table(spark, landing, "log_logradouro_delta")
+            streaming.follow_street_changes(stream, table, ckpt)
+        assert_same_rows(rows_of(streaming.current_streets(streets, table)), expected)
