@@ -23,13 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
     return paths.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return paths.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written to the shared folder, with the writer's ``options``, and read back.
 
     The rest of a job then starts from files that survive lost executors,
     and Spark knows the table's real size when it plans joins.
     """
     spark = df.sparkSession
-    path = paths.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    path = new_folder(spark, name)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
