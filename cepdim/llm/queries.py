@@ -20,7 +20,9 @@ from cepdim.llm import (
     quality_rules,
     secrets,
     shards,
+    token_files,
 )
+from cepdim.llm.storage import new_folder
 from cepdim.sources import paths
 
 
@@ -80,6 +82,18 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.secret_report(table(spark, folder, "documents"))
 
 
+def written_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens as read back from compact token files: place, number, checksum."""
+    files = new_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), files, end=1)
+    return token_files.read_tokens(spark, files).select(
+        "doc_id",
+        "start",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
     labelled = quality_classifier.training_rows(

@@ -2,26 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from cepdim.sources.scratch import new_folder, stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from cepdim.sources import paths
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or one beside its warehouse tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or paths.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    The rest of a job then starts from files that survive lost executors,
-    and Spark knows the table's real size when it plans joins.
-    """
-    spark = df.sparkSession
-    path = paths.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "stored"]
