@@ -22,6 +22,7 @@ LEAST_PER_LANE = 256
 
 _LOW = np.uint64(1 << 31)  # states stay at or above this; they give and take 32 bits at a time
 _WORD = np.uint64(32)
+_TOP = np.uint64(63 - TABLE_BITS)
 
 
 @dataclass
@@ -66,28 +67,26 @@ class Coder:
     def encode(self, symbols: np.ndarray) -> Block:
         """Encodes symbols that all have slots."""
         count = len(symbols)
+        if count and (symbols.max() >= len(self.slots) or not self.slots[symbols].all()):
+            raise ValueError("a symbol has no slot in the table")
         lanes = min(LANES, max(1, count // LEAST_PER_LANE))
         steps = -(-count // lanes)
         full = np.full(steps * lanes, self.filler, dtype=np.uint32)
         full[:count] = symbols
-        shares = self.slots[full].reshape(steps, lanes)
-        if not shares.all():
-            raise ValueError("a symbol has no slot in the table")
-        starts = self.starts[full].reshape(steps, lanes)
-        limits = shares << np.uint64(63 - TABLE_BITS)
+        full = full.reshape(steps, lanes)
         state = np.full(lanes, _LOW)
         states, words, word_counts = [], [], []
         given = 0
         # A reader goes forward, so the writer goes backward.
         for step in range(steps - 1, -1, -1):
-            over = state >= limits[step]
-            if over.any():
-                out = state[over]
-                words.append(out.astype(np.uint32))
-                given += len(out)
-                state = np.where(over, state >> _WORD, state)
-            whole = state // shares[step]
-            state = (whole << np.uint64(TABLE_BITS)) + (state - whole * shares[step]) + starts[step]
+            share = self.slots.take(full[step])
+            over = state >= share << _TOP
+            out = state[over].astype(np.uint32)
+            words.append(out)
+            given += len(out)
+            state = np.where(over, state >> _WORD, state)
+            whole = state // share
+            state = (whole << np.uint64(TABLE_BITS)) + (state - whole * share) + self.starts.take(full[step])
             if step % STEPS == 0:
                 states.append(state)
                 word_counts.append(given)
@@ -111,8 +110,7 @@ class Coder:
         last = checkpoints if last is None else last
         lanes, n = block.lanes, last - first
         state = np.frombuffer(block.states, "<u8").reshape(checkpoints, lanes)[first:last].astype(np.uint64)
-        # One word more, so that lanes that read nothing have something to look at.
-        words = np.append(np.frombuffer(block.words, "<u4"), np.uint32(0)).astype(np.uint64)
+        words = np.append(np.uint32(0), np.frombuffer(block.words, "<u4"))
         at = np.concatenate(([0], np.cumsum(block.word_counts)))[first:last, None]
         steps = min(STEPS, -(-block.count // lanes) - first * STEPS)
         ending = -(-block.count // lanes) - (last - 1) * STEPS  # steps after the last checkpoint
@@ -121,14 +119,14 @@ class Coder:
         for step in range(steps):
             if step == ending:  # the block ends here; earlier checkpoints go on
                 state, at, n = state[:-1], at[:-1], n - 1
-            slot = (state & mask).astype(np.int64)
-            out[:n, step] = self.symbols[slot]
-            state = self.share[slot] * (state >> np.uint64(TABLE_BITS)) + self.place[slot]
+            slot = (state & mask).view(np.int64)
+            out[:n, step] = self.symbols.take(slot)
+            state = self.share.take(slot) * (state >> np.uint64(TABLE_BITS)) + self.place.take(slot)
             takes = state < _LOW
-            upto = np.cumsum(takes, axis=1)
-            taken = words[np.where(takes, at + upto - 1, -1)]
-            state = np.where(takes, (state << _WORD) | taken, state)
-            at = at + upto[:, -1:]
+            upto = at + np.cumsum(takes, axis=1)
+            # A lane that takes nothing looks at the word before, which is then left out.
+            state = np.where(takes, (state << _WORD) | words.take(upto), state)
+            at = upto[:, -1:]
         symbols = out.reshape(-1)[: block.count - first * STEPS * lanes]
         size = STEPS * lanes
         for i, known in enumerate(block.checksums[first:last]):

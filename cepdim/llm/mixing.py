@@ -83,6 +83,7 @@ def mix_sources(
     document and copy, so copies lie apart.
     """
     rates = source_rates(docs, weights, smoothing, total).withColumnRenamed("source", "_source")
+    rows = docs.select(F.struct(*docs.drop("copy").columns).alias("row"), "doc_id", "text", "source")
 
     @F.pandas_udf("int")
     def draws(keys: pd.Series, rate: pd.Series) -> pd.Series:
@@ -91,7 +92,7 @@ def mix_sources(
     def order(salt: int) -> Column:
         return F.xxhash64(F.lit(seed + salt), "doc_id", "copy")
 
-    drawn = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
     key = F.xxhash64("doc_id", F.length("text"))
     repeated = (
         drawn.withColumn("_n", draws.asNondeterministic()(key, "rate"))
@@ -99,7 +100,8 @@ def mix_sources(
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
     )
     return (
-        repeated.drop("_source", "rate", "_n")
+        repeated.select("row", "doc_id", "copy")
         .repartition(order(1))
         .sortWithinPartitions(order(2))
+        .select("row.*", "copy")
     )

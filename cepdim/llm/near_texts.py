@@ -21,7 +21,7 @@ from cepdim.llm.alignment import common_in_order, label_occurrences
 from cepdim.llm.components import connected_components
 from cepdim.llm.marks import key_marks, only_marked
 from cepdim.llm.storage import stored
-from cepdim.llm.words import mix, shingle_hashes, word_hashes
+from cepdim.llm.words import mix, shingle_hashes, text_parts, word_hashes
 
 RUN_WORDS = 5
 SKETCHES = 20
@@ -103,8 +103,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for at in range(0, len(batch), 1000):
-            part = batch.iloc[at : at + 1000]
+        for place in text_parts(batch["text"], rows=1000):
+            part = batch.iloc[place]
             for node, runs in zip(part["node"], text_runs(part["text"])):
                 if len(runs):
                     sketch, bands = order_sketch(runs)
@@ -249,8 +249,8 @@ def _pairs_apart(least: float, best: bool):
 
 def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.iloc[at : at + 1000]
+        for place in text_parts(batch["text"], rows=1000):
+            part = batch.iloc[place]
             runs = text_runs(part["text"])
             yield pd.DataFrame(
                 {
@@ -435,12 +435,16 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def drop_near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates (see ``near_text_groups``)."""
+    """``docs`` with one row of each group of near-duplicates (see ``near_text_groups``).
+
+    All columns stay as they are, whatever their names.
+    """
     rows = stored(_grouped_rows(docs, least), "grouped-texts")
     dropped = rows.where("not first").select("_node", "_id")
-    kept = _keyed(docs).join(dropped, ["_node", "_id"], "left_anti")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    kept = _keyed(whole).drop("doc_id", "text").join(dropped, ["_node", "_id"], "left_anti")
     repeated = stored(rows.where("first and n > 1").select("_node", "_id"), "repeated-rows")
     if not repeated.isEmpty():
         once = kept.join(repeated, ["_node", "_id"]).dropDuplicates(["_node", "_id"])
         kept = kept.join(repeated, ["_node", "_id"], "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+    return kept.select("row.*")

@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepdim.llm.words import word_hashes
+from cepdim.llm.words import text_parts, word_hashes
 
 PAIRS = 2048
 REPEATS = 16
 TERMS = PAIRS + REPEATS + 1
 BLOCK = 500
+# Labelled documents that vote at most.
+MAX_EXAMPLES = 6000
 
 _PAIR_TERM = (
     np.arange(65536, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 11)
@@ -72,22 +74,22 @@ class Voters:
 
     def score(self, texts: pd.Series) -> np.ndarray:
         """Share of label 1 among the nearest voters, weighted by similarity."""
-        out = np.empty(len(texts))
-        for at in range(0, len(texts), BLOCK):
-            block = self.latent(term_frequencies(texts.iloc[at : at + BLOCK]))
+        out = np.full(len(texts), 0.5)
+        for part in text_parts(texts, rows=BLOCK) if len(self.labels) else ():
+            block = self.latent(term_frequencies(texts.iloc[part]))
             cosine = block @ self.vectors.T
             k = min(self.neighbours, cosine.shape[1])
             nearest = np.argpartition(cosine, -k, axis=1)[:, -k:]
             near = np.take_along_axis(cosine, nearest, axis=1).astype(np.float64)
             # Distances shrink to nothing next to a copy, so its vote decides.
             weight = 1.0 / (1.0001 - np.clip(near, -1, 1))
-            out[at : at + BLOCK] = (weight * self.labels[nearest]).sum(1) / weight.sum(1)
+            out[part] = (weight * self.labels[nearest]).sum(1) / weight.sum(1)
         return np.clip(out, 0.0, 1.0)
 
 
 def fit_voters(
     labelled: DataFrame,
-    max_examples: int = 6000,
+    max_examples: int = MAX_EXAMPLES,
     dimensions: int = 48,
     neighbours: int = 15,
 ) -> Voters:
@@ -95,12 +97,13 @@ def fit_voters(
 
     At most ``max_examples`` documents vote, chosen by a hash of their id, which
     bounds what the driver and each task hold. Rows without text or label are
-    left out. Fails when no labelled row is left.
+    left out. When no labelled row is left, nobody votes and every score is 0.5.
     """
 
     @F.pandas_udf("binary")
     def frequencies(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.astype(np.float16).tobytes() for row in term_frequencies(texts)])
+        parts = [term_frequencies(texts.iloc[p]) for p in text_parts(texts, rows=BLOCK)]
+        return pd.Series([row.astype(np.float16).tobytes() for part in parts for row in part])
 
     sample = (
         labelled.where("text is not null and label in (0, 1)")
@@ -110,7 +113,8 @@ def fit_voters(
     )
     rows = sample.select(frequencies("text").alias("f"), "label").toPandas()
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        nothing = np.zeros((TERMS, 0), dtype=np.float32)
+        return Voters(np.ones(TERMS, dtype=np.float32), nothing, nothing.T, np.empty(0), neighbours)
     terms = np.stack([np.frombuffer(f, dtype=np.float16) for f in rows["f"]]).astype(np.float32)
     rarity = (1 + np.log(len(terms) / (1 + (terms > 0).sum(0)))).clip(1).astype(np.float32)
     weighted = terms * rarity
@@ -141,10 +145,14 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def training_rows(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """``doc_id, text, label`` of labelled documents outside the held-out third.
 
-    An id with several labels counts when they agree.
+    An id with several labels counts when they agree. At most ``max_examples`` ids are
+    taken, by a hash of the id. They are chosen before any text is read, so that only
+    their texts move.
     """
     agreed = (
         labels.where(F.col("doc_id").isNotNull() & ~held_out())
@@ -153,7 +161,14 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .where("label = other")
         .drop("other")
     )
-    return docs.select("doc_id", "text").join(agreed, "doc_id")
+    has_text = docs.where("text is not null").select("doc_id")
+    chosen = (
+        agreed.where("label in (0, 1)")
+        .join(has_text, "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_examples)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:

@@ -95,12 +95,13 @@ def written_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that the quality classifier rejects."""
+    """``docs`` without those that the quality classifier rejects; all columns stay."""
     labelled = quality_classifier.training_rows(
         table(spark, folder, "documents"), table(spark, folder, "labels")
     )
-    scored = quality_classifier.score_quality(docs, quality_classifier.fit_voters(labelled))
-    return scored.where("score >= 0.5").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    scored = quality_classifier.score_quality(whole, quality_classifier.fit_voters(labelled))
+    return scored.where("score >= 0.5").select("row.*")
 
 
 def mask_found_secrets(docs: DataFrame) -> DataFrame:

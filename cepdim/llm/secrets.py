@@ -177,7 +177,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; no row is dropped.
 
     Overlapping secrets become one mask. Rows without secrets, and null texts,
-    stay as they are.
+    stay as they are, and so do all other columns.
     """
 
     @F.pandas_udf(StringType())
@@ -194,4 +194,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return find_secrets(docs).withColumn("text", masked("text", "secrets")).drop("secrets")
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    text = masked("text", "secrets")
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

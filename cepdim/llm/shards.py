@@ -60,9 +60,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20, text: str = "text"
     other columns stay, and one named ``shard`` is replaced.
     """
     docs = docs.drop("shard")
-    columns = docs.columns
-    size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long")
-    hashed = docs.withColumn("_hash", F.xxhash64(*columns))
+    size = F.coalesce(F.octet_length(F.col("row").getField(text)), F.lit(0)).cast("long")
+    hashed = docs.select(F.struct("*").alias("row")).withColumn("_hash", F.xxhash64("row"))
     sizes = stored(
         hashed.groupBy(F.col("_hash").alias("hash")).agg(
             F.sum(size).alias("bytes"), F.count("*").alias("copies")
@@ -90,7 +89,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20, text: str = "text"
         per_part = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.greatest(size, F.lit(1))))
         parts = (
             hashed.join(crowded, "_hash", "left_semi")
-            .groupBy("_hash", *columns)
+            .groupBy("_hash", "row")
             .agg(F.count("*").alias("_n"))
             .withColumn("_each", per_part)
             .withColumn("_part", F.explode(F.expr("sequence(0L, (_n - 1) div _each)")))
@@ -99,7 +98,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20, text: str = "text"
             .withColumn("_copy", F.explode(F.expr("sequence(1L, _in)")))
         )
         numbered = numbered.join(crowded, "_hash", "left_anti").unionByName(
-            parts.select(*columns, "_hash", "_part")
+            parts.select("row", "_hash", "_part")
         )
     for i, (depth, leaves) in enumerate(directory):
         named = leaves.select(F.col("cell").alias(f"_cell{i}"), F.col("leaf").alias(f"_leaf{i}"))
@@ -107,7 +106,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20, text: str = "text"
         numbered = numbered.join(named, cell == F.col(f"_cell{i}"), "left")
     leaf = reduce(lambda a, b: F.coalesce(a, b), [F.col(f"_leaf{i}") for i in range(len(directory))])
     bits = F.concat(F.lit("b"), F.substring(F.bin(leaf), 2, 64))
-    return numbered.select(*columns, F.concat_ws("-", bits, "_part").alias("shard"))
+    return numbered.select("row.*", F.concat_ws("-", bits, "_part").alias("shard"))
 
 
 def shard_documents(docs: DataFrame, max_bytes: int = 32 << 20, text: str = "text") -> DataFrame:

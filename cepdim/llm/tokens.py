@@ -49,12 +49,13 @@ class _WordIds(_Store):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.groups = _GroupIds(self.tokenizer.model)
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+        if _PLAIN.fullmatch(text) and not self.special.search(text):
             groups = self.groups
             ids = b"".join([groups[g] for g in _GROUPS.findall(text.lower())])
             if len(self) >= CACHED_WORDS:

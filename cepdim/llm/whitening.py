@@ -42,7 +42,7 @@ class Whitening:
     def transform(self, df: DataFrame, vector: str, out: str) -> DataFrame:
         """``df`` with the whitened coordinates as array ``out``; NULL vectors stay NULL.
 
-        Coordinates of a component without variance are NaN.
+        Coordinates along a component without variance are NULL.
         """
 
         @F.pandas_udf("array<double>")
