@@ -45,9 +45,9 @@ _SALTS = np.random.default_rng(11).integers(1, 2**63, (SKETCHES, 1), dtype=np.ui
 _FACTORS = np.random.default_rng(12).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64) | np.uint64(1)
 
 
-def text_runs(texts: pd.Series) -> list[np.ndarray]:
+def text_runs(texts: pa.Array) -> list[np.ndarray]:
     """Hashes of each text's five-word runs in order, copies of a run numbered."""
-    words, starts = word_hashes(pa.array(texts, type=pa.large_string(), from_pandas=True))
+    words, starts = word_hashes(texts)
     return [
         label_occurrences(runs) if len(runs) else runs
         for runs in (
@@ -100,16 +100,18 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (both - shared)
 
 
-def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
         for place in text_parts(batch["text"], rows=1000):
-            part = batch.iloc[place]
-            for node, runs in zip(part["node"], text_runs(part["text"])):
-                if len(runs):
-                    sketch, bands = order_sketch(runs)
-                    rows.append((node, sketch.tobytes(), bands.astype(np.int64)))
-        yield pd.DataFrame(rows, columns=["node", "sketch", "bands"])
+            # Texts of punctuation alone have no runs, and no sketch.
+            runs = zip(batch["node"][place].to_pylist(), text_runs(batch["text"][place]))
+            sketches = [(node, *order_sketch(own)) for node, own in runs if len(own)]
+            columns = [
+                pa.array([node for node, _, _ in sketches], pa.int64()),
+                pa.array([sketch.tobytes() for _, sketch, _ in sketches], pa.binary()),
+                pa.array([bands.astype(np.int64) for _, _, bands in sketches], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "sketch", "bands"])
 
 
 def _agreement(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -247,18 +249,16 @@ def _pairs_apart(least: float, best: bool):
     return pairs
 
 
-def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for place in text_parts(batch["text"], rows=1000):
-            part = batch.iloc[place]
-            runs = text_runs(part["text"])
-            yield pd.DataFrame(
-                {
-                    "node": part["_node"].to_numpy(),
-                    "runs": [r.tobytes() for r in runs],
-                    "fine": [fine_sketch(r).tobytes() for r in runs],
-                }
-            )
+            runs = text_runs(batch["text"][place])
+            columns = [
+                batch["_node"][place],
+                pa.array([r.tobytes() for r in runs]),
+                pa.array([fine_sketch(r).tobytes() for r in runs]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "runs", "fine"])
 
 
 def _aligned_pairs(least: float):
@@ -285,7 +285,7 @@ def _sketches(worded: DataFrame) -> DataFrame:
     """``node, sketch, bands`` of each text."""
     return stored(
         worded.select(F.col("_node").alias("node"), "text")
-        .mapInPandas(_sketch_batches, "node long, sketch binary, bands array<long>")
+        .mapInArrow(_sketch_batches, "node long, sketch binary, bands array<long>")
         .dropDuplicates(["node"]),
         "sketches",
     )
@@ -314,7 +314,7 @@ def _runs_of(nodes: DataFrame, worded: DataFrame, firsts: DataFrame) -> DataFram
         .join(chosen, ["_node", "_id"])
         .select("_node", "text")
         .dropDuplicates(["_node"])
-        .mapInPandas(_run_batches, "node long, runs binary, fine binary"),
+        .mapInArrow(_run_batches, "node long, runs binary, fine binary"),
         "text-runs",
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +29,17 @@ _PAIR_TERM = (
 ).astype(np.int64)
 
 
-def term_frequencies(texts: pd.Series) -> np.ndarray:
+def term_frequencies(texts: pa.Array) -> np.ndarray:
     """One row of term frequencies per text.
 
     Terms are byte pairs (hashed), then words by how often they have occurred
     before in the text, then one term that every text has, so that empty texts
     have a direction too. Each kind is scaled to its own total.
     """
-    array = pa.array(texts, type=pa.large_string(), from_pandas=True)
     out = np.zeros((len(texts), TERMS), dtype=np.float32)
-    words, starts = word_hashes(array, fold=False)
+    words, starts = word_hashes(texts, fold=False)
     for i, text in enumerate(texts):
-        data = np.frombuffer((text or "").encode(), dtype=np.uint8).astype(np.int64)
+        data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8).astype(np.int64)
         if len(data) > 1:
             pairs = np.bincount(_PAIR_TERM[data[:-1] * 256 + data[1:]], minlength=PAIRS)
             out[i, :PAIRS] = pairs / (len(data) - 1)
@@ -72,11 +70,11 @@ class Voters:
         vectors = (frequencies * self.rarity) @ self.axes
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-    def score(self, texts: pd.Series) -> np.ndarray:
+    def score(self, texts: pa.Array) -> np.ndarray:
         """Share of label 1 among the nearest voters, weighted by similarity."""
         out = np.full(len(texts), 0.5)
         for part in text_parts(texts, rows=BLOCK) if len(self.labels) else ():
-            block = self.latent(term_frequencies(texts.iloc[part]))
+            block = self.latent(term_frequencies(texts[part]))
             cosine = block @ self.vectors.T
             k = min(self.neighbours, cosine.shape[1])
             nearest = np.argpartition(cosine, -k, axis=1)[:, -k:]
@@ -100,10 +98,10 @@ def fit_voters(
     left out. When no labelled row is left, nobody votes and every score is 0.5.
     """
 
-    @F.pandas_udf("binary")
-    def frequencies(texts: pd.Series) -> pd.Series:
-        parts = [term_frequencies(texts.iloc[p]) for p in text_parts(texts, rows=BLOCK)]
-        return pd.Series([row.astype(np.float16).tobytes() for part in parts for row in part])
+    @F.arrow_udf("binary")
+    def frequencies(texts: pa.Array) -> pa.Array:
+        parts = (term_frequencies(texts[p]).astype(np.float16) for p in text_parts(texts, rows=BLOCK))
+        return pa.array([row.tobytes() for part in parts for row in part], pa.binary())
 
     sample = (
         labelled.where("text is not null and label in (0, 1)")
@@ -133,9 +131,9 @@ def score_quality(docs: DataFrame, voters: Voters, text: str = "text") -> DataFr
     """
     sent = docs.sparkSession.sparkContext.broadcast(voters)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(sent.value.score(texts))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(sent.value.score(texts))
 
     return docs.withColumn("score", score.asNondeterministic()(F.col(text)))
 

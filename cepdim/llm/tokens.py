@@ -8,7 +8,7 @@ import re
 import struct
 
 # Words, and parts of words, kept with their ids per worker; each store starts anew beyond this.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 
 # Latin letters, digits and ASCII punctuation without the apostrophe. In words made of
 # these, every run of letters, every digit and every run of punctuation is a token group.

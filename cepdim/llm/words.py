@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,8 +18,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
-# Characters that are hashed at once.
-PART_CHARS = 1 << 20
+# Bytes of text that are hashed at once.
+PART_BYTES = 1 << 20
 
 # A fixed random value per byte and an odd base: sums of value * base^position
 # hash any stretch of bytes from two prefix sums.
@@ -82,17 +81,17 @@ def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndar
     return mix(hashes), np.searchsorted(begins, offsets)
 
 
-def text_parts(texts: pd.Series, rows: int) -> Iterator[slice]:
-    """Slices of at most ``rows`` texts and about a million characters.
+def text_parts(texts: pa.Array, rows: int) -> Iterator[slice]:
+    """Slices of at most ``rows`` texts and about a million bytes.
 
-    Hashing needs some 40 bytes for each character of a part, so long texts come in
+    Hashing needs some 40 bytes for each byte of a part, so long texts come in
     smaller parts. One text is never cut.
     """
-    sizes = texts.str.len().fillna(0).to_numpy(np.int64).cumsum()
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = int(np.searchsorted(sizes, before + PART_CHARS, side="right"))
+        end = int(np.searchsorted(sizes, before + PART_BYTES, side="right"))
         end = min(max(end, start + 1), start + rows)
         yield slice(start, end)
         start = end
