@@ -129,6 +129,10 @@ def secrets_of(text: str | None, vocabulary: str, ratio: float) -> list[tuple[in
     return sorted(found)
 
 
+def _vocabulary_file(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def find_secrets(
     docs: DataFrame, text: str = "text", vocabulary: str | None = None, ratio: float = 2.0
 ) -> DataFrame:
@@ -143,7 +147,7 @@ def find_secrets(
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
-        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+        path = _vocabulary_file(vocabulary)
         return pd.Series([secrets_of(t, path, ratio) for t in texts], dtype=object)
 
     return docs.withColumn("secrets", scan.asNondeterministic()(F.col(text)))
@@ -173,27 +177,30 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mask``; no row is dropped.
+def _masked(text: str, spans: list[tuple[int, int, str, int]], mask: str) -> str:
+    kept, at = [], 0
+    for start, _, _, end in spans:
+        if start >= at:
+            kept += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
 
-    Overlapping secrets become one mask. Rows without secrets, and null texts,
-    stay as they are, and so do all other columns.
+def mask_secrets(
+    docs: DataFrame, mask: str = "[secret]", vocabulary: str | None = None, ratio: float = 2.0
+) -> DataFrame:
+    """``docs`` with each secret in ``text`` (see ``find_secrets``) replaced by ``mask``.
+
+    No row is dropped. Overlapping secrets become one mask. Rows without secrets, and null
+    texts, stay as they are, and so do all other columns.
     """
 
+    # Found and masked in one step, so that a task needs one Python worker, not two.
     @F.pandas_udf(StringType())
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            if text is not None and len(found):
-                kept, at = [], 0
-                for s in found:
-                    if s["start"] >= at:
-                        kept += [text[at : s["start"]], mask]
-                    at = max(at, s["end"])
-                text = "".join([*kept, text[at:]])
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
-    text = masked("text", "secrets")
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    def masked(texts: pd.Series) -> pd.Series:
+        path = _vocabulary_file(vocabulary)
+        return texts.map(lambda t: _masked(t, secrets_of(t, path, ratio), mask), na_action="ignore")
+
+    rows = docs.select(F.struct("*").alias("row"))
+    text = masked(F.col("row.text"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
