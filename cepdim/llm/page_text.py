@@ -49,6 +49,13 @@ _FRAME_NAMES = set(
     "notices pagination popup promo related replies share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# A name such as "no-sidebar" or "has-sidebar" describes the element that holds the article.
+_LAYOUT = set("no without has with".split())
+
+
+def _names_frame(value: str) -> bool:
+    words = (set(re.split(r"[^a-z]+", name)) for name in value.split())
+    return any(_FRAME_NAMES & w and not _LAYOUT & w for w in words)
 
 
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
@@ -58,7 +65,7 @@ def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id") and _FRAME_NAMES & set(re.split(r"[^a-z]+", value)):
+        if name in ("class", "id") and _names_frame(value):
             return tag not in ("html", "body")
         if name == "role" and value in _FRAME_ROLES or name == "hidden":
             return True
