@@ -31,7 +31,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cepdim.functions.text import replace_delimiter, street_label
+from cepdim.functions.text import fold, replace_delimiter, street_label
 from cepdim.operators.relational import (
     FOLDED,
     distinct_rows,
@@ -80,11 +80,13 @@ def _address(df: DataFrame, **cols: Column) -> DataFrame:
     return to_address(df, cols)
 
 
-def _only(df: DataFrame, codes: Column | None) -> DataFrame:
-    return df if codes is None else df.where(codes)
+def _only(df: DataFrame, codes: DataFrame | None) -> DataFrame:
+    if codes is None:
+        return df
+    return df.join(codes, fold("cep").eqNullSafe(codes["code"]), "left_semi")
 
 
-def _streets_enriched(tables: Tables, compare: str, codes: Column | None = None) -> DataFrame:
+def _streets_enriched(tables: Tables, compare: str, codes: DataFrame | None = None) -> DataFrame:
     folded = ["ufe_sg"] if compare == FOLDED else []
     streets = _only(tables["log_logradouro"], codes).select(
         "cep", "ufe_sg", "loc_nu", "bai_nu_ini", "tlo_tx", "log_no"
@@ -125,7 +127,7 @@ def street_addresses(tables: Tables, compare: str = FOLDED) -> DataFrame:
 
 
 def _fallback_rows(
-    tables: Tables, kinds: tuple[str, ...], codes: Column | None = None
+    tables: Tables, kinds: tuple[str, ...], codes: DataFrame | None = None
 ) -> DataFrame:
     """The chosen fallback sources in one shape, before lookups.
 
@@ -155,7 +157,7 @@ def _fallback_rows(
 
 
 def _fallback_addresses(
-    tables: Tables, kinds: tuple[str, ...], compare: str, codes: Column | None = None
+    tables: Tables, kinds: tuple[str, ...], compare: str, codes: DataFrame | None = None
 ) -> DataFrame:
     """Fallback rows whose code no street has, with their lookups done.
 
@@ -219,14 +221,14 @@ def postal_unit_addresses(tables: Tables, compare: str = FOLDED) -> DataFrame:
 
 
 def consolidate(
-    tables: Tables, compare: str = FOLDED, codes: Column | None = None
+    tables: Tables, compare: str = FOLDED, codes: DataFrame | None = None
 ) -> DataFrame:
     """All five parts merged and de-duplicated once, then ';' in rua made ','.
 
     The replacement comes after the de-duplication, so 'A; 1' and 'A, 1'
-    end as two equal rows, as published. ``codes``, a condition on ``cep``,
-    limits the merge to rows whose own code meets it; city and neighbourhood
-    lookups still see every row.
+    end as two equal rows, as published. ``codes``
+    (distinct folded ones, in a column ``code``) limits the merge to rows with
+    one of them; city and neighbourhood lookups still see every row.
     """
     streets = _streets_enriched(tables, compare, codes)
     fallbacks = _fallback_addresses(tables, tuple(FALLBACK_SOURCES), compare, codes)

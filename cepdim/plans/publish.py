@@ -3,7 +3,8 @@
 Tables here are versioned table folders (:mod:`cepdim.sources.store`): a
 replacement or an append becomes visible in one commit, a failure leaves the
 previous version readable, and a commit tagged with a run id is never
-repeated, so every job can be re-run after a stop.
+repeated, so every job can be re-run after a stop. The dimension is kept as
+changes (:mod:`cepdim.sources.ledger`), so a small change writes only its rows.
 """
 
 from __future__ import annotations
@@ -13,21 +14,17 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cepdim.functions.token import check_salt
 from cepdim.operators.relational import FOLDED
 from cepdim.plans import addresses, dimension
 from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA, SOURCE_TABLES
-from cepdim.sources import paths, store
+from cepdim.sources import ledger, paths, store
 from cepdim.sources.delimited import load_folder, parse_files, write_legacy
 from cepdim.sources.tables import conform_types, read_sources, read_table
 
-# Buckets of a published dimension: changes rewrite only the buckets they touch.
-DIMENSION_BUCKETS = 64
 # Steps of a full refresh, in order.
 REFRESH_STEPS = ("backup", "stage", "build", "export", "replace")
 
@@ -36,6 +33,13 @@ class StoppedAfter(Exception):
     """Raised when a refresh is asked to stop after a step (``until``)."""
 
 
+def read_dimension(
+    spark: SparkSession, dimension_table: str, version: int | None = None
+) -> DataFrame:
+    """The rows of the published dimension (a given version, else the latest)."""
+    return ledger.read(spark, dimension_table, version)
+
+
 def backup_dimension(
     spark: SparkSession,
     dimension_table: str,
@@ -49,24 +53,25 @@ def backup_dimension(
     the dimension is only read. With ``tag``, a backup already taken under
     that tag is not taken again.
     """
-    return store.append(store.read(spark, dimension_table, version), backup_table, tag=tag)
+    return store.append(read_dimension(spark, dimension_table, version), backup_table, tag=tag)
 
 
-def publish_dimension(
-    df: DataFrame, dimension_table: str, tag: str | None = None, buckets: int = DIMENSION_BUCKETS
-) -> int:
+def publish_dimension(df: DataFrame, dimension_table: str, tag: str | None = None) -> int:
     """Replaces all rows of the dimension with ``df`` in one commit.
 
     The new rows are written and read back as a staged part before the
-    commit that makes them current; the table keeps its definition.
+    commit that makes them current; the table keeps its schema.
     """
-    return store.replace(
-        df.select(*DIMENSION_COLUMNS),
-        dimension_table,
-        tag=tag,
-        bucket_by=list(DIMENSION_COLUMNS),
-        buckets=buckets,
-    )
+    rows = df.select(*DIMENSION_COLUMNS)
+    return ledger.replace(rows, dimension_table, tag=tag, operation="publish")
+
+
+def restore_version(
+    spark: SparkSession, dimension_table: str, version: int, tag: str | None = None
+) -> DataFrame:
+    """Puts back the dimension as it was in ``version``; returns its rows."""
+    store.restore(spark, dimension_table, version, tag=tag)
+    return read_dimension(spark, dimension_table)
 
 
 def stage_sources(
@@ -224,23 +229,13 @@ def refresh_dimension(
     built = _step_done(spark, run_dir, "build")
     if built is None:
         rows = dimension.build_dimension(addresses.consolidate(sources, FOLDED), salt)
-        layout = store.version_info(spark, dimension_table)
-        bucket_by = layout.bucket_by if layout else tuple(DIMENSION_COLUMNS)
-        buckets = layout.buckets if layout else DIMENSION_BUCKETS
         part, count = store.write_part(
-            rows, dimension_table, bucket_by, buckets, name=f"run-{run_id}"
-        )
-        _mark(
-            spark,
-            run_dir,
-            "build",
-            part=part,
-            rows=count,
-            bucket_by=list(bucket_by) if bucket_by else None,
-            buckets=buckets,
+            ledger.counted(rows), dimension_table, name=f"run-{run_id}"
         )
+        _mark(spark, run_dir, "build", part=part, rows=count)
         built = _step_done(spark, run_dir, "build")
-    built_rows = _read_part(spark, dimension_table, built)
+    built_path = paths.join(dimension_table, built["part"])
+    built_rows = spark.read.schema(DIMENSION_SCHEMA).parquet(built_path)
     stop("build")
 
     if export_dir is not None and _step_done(spark, run_dir, "export") is None:
@@ -249,27 +244,16 @@ def refresh_dimension(
         _mark(spark, run_dir, "export")
     stop("export")
 
-    if store.find_tag(spark, dimension_table, run_id) is None:
-        store.replace(
-            built_rows,
-            dimension_table,
-            tag=run_id,
-            bucket_by=built["bucket_by"],
-            buckets=built["buckets"],
-            part=(built["part"], built["rows"]),
-        )
+    ledger.replace(
+        built_rows,
+        dimension_table,
+        tag=run_id,
+        part=(built["part"], built["rows"]),
+        operation="full",
+    )
     stop("replace")
     _mark(spark, run_dir, "replace")
-    return store.read(spark, dimension_table)
-
-
-def _read_part(spark: SparkSession, table: str, built: dict) -> DataFrame:
-    """The rows of a staged, not yet committed part of the dimension."""
-    schema = DIMENSION_SCHEMA
-    if built.get("bucket_by"):
-        schema = StructType(DIMENSION_SCHEMA.fields + [StructField(store.BUCKET, IntegerType())])
-    df = spark.read.schema(schema).parquet(paths.join(table, built["part"]))
-    return df.select(*DIMENSION_COLUMNS)
+    return read_dimension(spark, dimension_table)
 
 
 def newest_month_lines(lines: DataFrame) -> DataFrame:
@@ -301,7 +285,7 @@ def reload_from_files(
         names = ", ".join(r["file_name"] for r in bad_files)
         raise ValueError(f"malformed files in the newest export month: {names}")
     publish_dimension(loaded.select(*DIMENSION_COLUMNS), dimension_table, tag=tag)
-    return store.read(spark, dimension_table)
+    return read_dimension(spark, dimension_table)
 
 
 def load_export_folder(
@@ -328,85 +312,55 @@ def apply_changes(
 ) -> DataFrame:
     """Brings the dimension to ``new_rows`` by writing only what changed.
 
-    The change set (rows whose copy count differs) is computed against the
-    current version. Only the copies to add and to remove are written, in one
-    commit. A second run with the same rows finds no change and commits nothing.
+    The rows whose number of copies differs are appended in one commit, with the copies to
+    add or remove. A second run with the same rows finds no change; it is committed only
+    when it has a ``tag``, so that the history lists it. Returns the dimension's rows.
     """
     if not store.exists(spark, dimension_table):
         publish_dimension(new_rows, dimension_table, tag=tag)
-        return store.read(spark, dimension_table)
-    old = store.read(spark, dimension_table)
-    # Computed once: the test below and both writes read these rows.
-    changes = dimension.dimension_change_set(old, new_rows).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def copies(more: str, fewer: str) -> DataFrame:
-        number = F.sequence(F.lit(1).cast("bigint"), F.col(more) - F.col(fewer))
-        rows = changes.where(F.col(more) > F.col(fewer)).withColumn("__copy", F.explode(number))
-        return rows.select(*DIMENSION_COLUMNS)
-
-    try:
-        if not changes.isEmpty():
-            added, removed = copies("new_count", "old_count"), copies("old_count", "new_count")
-            store.change_rows(added, removed, dimension_table, tag=tag)
-    finally:
-        changes.unpersist()
-    return store.read(spark, dimension_table)
-
-
-def upsert_latest(
-    df: DataFrame,
-    table: str,
-    key: str,
-    order_by: str,
-    buckets: int = DIMENSION_BUCKETS,
-) -> DataFrame:
+    elif tag is None or store.find_tag(spark, dimension_table, tag) is None:
+        published = store.read(spark, dimension_table)
+        changes = ledger.changes_to(published, new_rows.select(*DIMENSION_COLUMNS))
+        ledger.append(changes, dimension_table, tag=tag, operation="incremental")
+    return read_dimension(spark, dimension_table)
+
+
+def _latest(rows: DataFrame, key: str, *order_by: str) -> DataFrame:
+    """The row of each key that comes last by ``order_by``.
+
+    The remaining columns only make the choice among equally late rows deterministic.
+    """
+    columns = rows.columns
+    best = F.max(F.struct(*order_by, F.struct(*columns).alias("__row"))).alias("__best")
+    return rows.groupBy(F.col(key).alias("__key")).agg(best).select("__best.__row.*")
+
+
+def upsert_latest(df: DataFrame, table: str, key: str, order_by: str) -> DataFrame:
     """Merges rows into a table keyed by ``key``, keeping the latest ``order_by``.
 
     A row whose key is already staged replaces the staged row only when its
-    ``order_by`` is later; a new key is inserted. Only the buckets where an
-    incoming row wins are rewritten, in one commit. Merging the same rows again,
-    in any order or batches, changes and commits nothing. Returns the table.
+    ``order_by`` is later; a new key is inserted. Only the rows that win are
+    appended, in one commit, and the table's rows are the latest of each key.
+    Merging the same rows again, in any order or batches, changes and commits
+    nothing. Returns the table's rows.
     """
     spark = df.sparkSession
-    cols = df.columns
     if not store.exists(spark, table):
-        staged = spark.createDataFrame([], df.schema)
-        affected = list(range(buckets))
-    else:
-        info = store.version_info(spark, table)
-        buckets = info.buckets
-        touched = df.select(store.bucket_of([key], buckets).alias("b")).distinct()
-        affected = [r["b"] for r in touched.collect()]
-        # Read only the affected buckets' partitions of the staged table.
-        staged = (
-            store.read(spark, table, with_bucket=True)
-            .where(F.col(store.BUCKET).isin(affected))
-            .drop(store.BUCKET)
-        )
-    candidates = staged.withColumn("__staged", F.lit(1)).unionByName(
-        df.withColumn("__staged", F.lit(0))
-    )
-    # Latest first; on equal times the staged row stays; the remaining
-    # columns only make the choice among whole-row repeats deterministic.
-    best = F.max(
-        F.struct(F.col(order_by).alias("__order"), F.col("__staged"), *[F.col(c) for c in cols])
-    )
-    winners = candidates.groupBy(key).agg(best.alias("__best"))
-    merged = winners.select(*[F.col(f"__best.{c}").alias(c) for c in cols])
-    if not store.exists(spark, table):
-        store.replace(merged, table, bucket_by=[key], buckets=buckets)
-        return store.read(spark, table)
-    winners.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        arrived = winners.where("__best.__staged = 0").select(
-            store.bucket_of([key], buckets).alias("b")
-        )
-        changed = [r["b"] for r in arrived.distinct().collect()]
-        if changed:
-            store.rewrite_buckets(merged, table, changed)
-    finally:
-        winners.unpersist()
-    return store.read(spark, table)
+        store.replace(_latest(df, key, order_by), table)
+        return latest_rows(spark, table, key, order_by)
+    # On equal times the staged row stays.
+    staged = store.read(spark, table).withColumn("__staged", F.lit(1))
+    both = staged.unionByName(df.withColumn("__staged", F.lit(0)))
+    won = _latest(both, key, order_by, "__staged").where("__staged = 0").drop("__staged")
+    part = store.write_part(won, table)
+    if part[1]:
+        store.append(won, table, part=part)
+    return latest_rows(spark, table, key, order_by)
+
+
+def latest_rows(spark: SparkSession, table: str, key: str, order_by: str) -> DataFrame:
+    """The latest row of each key of a table that :func:`upsert_latest` fills."""
+    return _latest(store.read(spark, table), key, order_by)
 
 
 def restore_from_backup(
@@ -420,4 +374,4 @@ def restore_from_backup(
     """
     rows = store.read_tagged(spark, backup_table, run_id)
     publish_dimension(rows, dimension_table)
-    return store.read(spark, dimension_table)
+    return read_dimension(spark, dimension_table)

@@ -13,29 +13,29 @@ with the same checkpoint neither loses nor repeats rows:
 
 from __future__ import annotations
 
+import functools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cepdim.functions.text import replace_delimiter, street_label
+from cepdim.functions.text import fold, replace_delimiter, street_label
 from cepdim.functions.token import check_salt, street_token
 from cepdim.operators.audit import audit_field_count
 from cepdim.operators.relational import FOLDED
 from cepdim.plans import addresses, changes
 from cepdim.schemas import ADDRESS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES
-from cepdim.sources import paths, store
+from cepdim.sources import ledger, paths, store
 from cepdim.sources.delimited import parse_files
 from cepdim.streaming.sources import run_available
 
-# Buckets of a maintained address list, by a hash of the folded postal code.
-ADDRESS_BUCKETS = 64
-# The key that keeps every row of one postal code (compared folded) together.
-CODE_KEY = "lower(rtrim(cep))"
-# An accumulated table is compacted into one part once it has more parts.
-COMPACT_AFTER_PARTS = 32
 # Tables whose rows carry a postal code and become address rows.
 CODED_TABLES = ("log_logradouro", "log_localidade", "log_cpc", "log_grande_usuario", "log_unid_oper")
+# Where rows with a code name their city and their neighbourhood.
+CITY_IDS = dict.fromkeys(("log_logradouro", "log_cpc", "log_grande_usuario", "log_unid_oper"), "loc_nu")
+NEIGHBOURHOOD_IDS = {
+    "log_logradouro": "bai_nu_ini", "log_grande_usuario": "bai_nu", "log_unid_oper": "bai_nu"
+}
 # Rows travel between the union and the batch as JSON; keep microseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -81,10 +81,14 @@ def load_export_files(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded, quarantined = parse_files(batch)
-        tag = batch_tag(lines.sparkSession, checkpoint_dir, batch_id)
-        store.append(loaded, loaded_table, tag=tag)
-        store.append(quarantined, quarantine_table, tag=tag)
+        batch.persist()  # read for both writes
+        try:
+            loaded, quarantined = parse_files(batch)
+            tag = batch_tag(lines.sparkSession, checkpoint_dir, batch_id)
+            store.append(loaded, loaded_table, tag=tag)
+            store.append(quarantined, quarantine_table, tag=tag)
+        finally:
+            batch.unpersist()
 
     run_available(lines.writeStream.foreachBatch(each_batch), checkpoint_dir)
 
@@ -143,7 +147,6 @@ def maintain_consolidation(
     result_table: str,
     checkpoint_dir: str,
     compare: str = FOLDED,
-    buckets: int = ADDRESS_BUCKETS,
 ) -> None:
     """Keeps the merged address list current as rows of the six sources arrive.
 
@@ -154,12 +157,10 @@ def maintain_consolidation(
     1. appends its rows to the accumulated source tables under ``state_root``;
     2. finds the codes it touches: the codes of its own coded rows, and the
        codes of accumulated rows whose city or neighbourhood id it delivers;
-    3. merges again only the coded rows in those codes' buckets (lookups in
-       full) and rewrites just those buckets of ``result_table`` in one
-       commit.
+    3. merges again only the rows with those codes (lookups in full) and appends
+       to ``result_table`` which merged rows come and go, in one commit.
 
-    An accumulated table that has gathered many parts (one per batch) is
-    compacted into one, so reads stay cheap as batches pile up.
+    ``ledger.read`` gives the merged list from ``result_table``.
 
     A fallback row emitted earlier goes once a street with its code arrives,
     a street that arrives before its city ends with the city's name, and the
@@ -179,39 +180,31 @@ def maintain_consolidation(
         # At most six rows: which tables this batch brought rows for.
         per_table = batch.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()
         counts = {r["table"]: r["n"] for r in per_table}
-        arrived = {}
-        for name in SOURCE_TABLES:
+        for name in counts:
             rows = batch.where(F.col("table") == name).select(
                 F.from_json("row", SOURCE_SCHEMAS[name], JSON_OPTIONS).alias("r")
             )
-            arrived[name] = rows.select("r.*")
-            if not counts.get(name):
-                continue
-            store.append(arrived[name], state[name], tag=tag, validate=False)
-            if len(store.version_info(spark, state[name]).parts) > COMPACT_AFTER_PARTS:
-                store.compact(spark, state[name], tag=f"compact-{tag}")
+            store.append(rows.select("r.*"), state[name], tag=tag, validate=False)
         if not counts or store.find_tag(spark, result_table, tag) is not None:
             return
         tables = {n: accumulated(n) for n in SOURCE_TABLES}
         if not store.exists(spark, result_table):
-            merged = addresses.consolidate(tables, compare)
-            store.replace(merged, result_table, tag=tag, bucket_by=[CODE_KEY], buckets=buckets)
+            ledger.replace(addresses.consolidate(tables, compare), result_table, tag=tag)
             return
-        result_buckets = store.version_info(spark, result_table).buckets
-        codes = touched_codes(tables, arrived)
-        bucket = store.bucket_of(["k"], result_buckets)
-        affected = [r["b"] for r in codes.select(bucket.alias("b")).distinct().collect()]
-        if not affected:
-            return
-        in_affected = store.bucket_of([CODE_KEY], result_buckets).isin(affected)
-        merged = addresses.consolidate(tables, compare, codes=in_affected)
-        store.rewrite_buckets(merged, result_table, affected, tag=tag)
+        arrived = {n: store.read_tagged(spark, state[n], tag) for n in counts}
+        codes = touched_codes(tables, arrived).persist()
+        try:
+            listed = store.read(spark, result_table)
+            listed = listed.join(codes, fold("cep").eqNullSafe(codes["code"]), "left_semi")
+            merged = addresses.consolidate(tables, compare, codes=codes)
+            ledger.append(ledger.changes_to(listed, merged), result_table, tag=tag)
+        finally:
+            codes.unpersist()
 
     run_available(tagged_union(streams).writeStream.foreachBatch(each_batch), checkpoint_dir)
     if not store.exists(spark, result_table):
         # Nothing has arrived yet: the list exists, empty.
-        empty = spark.createDataFrame([], ADDRESS_SCHEMA)
-        store.replace(empty, result_table, bucket_by=[CODE_KEY], buckets=buckets)
+        ledger.replace(spark.createDataFrame([], ADDRESS_SCHEMA), result_table)
 
 
 def touched_codes(tables: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> DataFrame:
@@ -222,26 +215,15 @@ def touched_codes(tables: dict[str, DataFrame], arrived: dict[str, DataFrame]) -
     The id sets are the batch's, so the probes are semi joins against small
     sides.
     """
-    k = F.expr(CODE_KEY).alias("k")
-    parts = [arrived[n].select(k) for n in CODED_TABLES]
-    city_ids = arrived["log_localidade"].select(F.col("loc_nu").alias("__id")).distinct()
-    hood_ids = arrived["log_bairro"].select(F.col("bai_nu").alias("__id")).distinct()
-    for name, id_col in (
-        ("log_logradouro", "loc_nu"),
-        ("log_cpc", "loc_nu"),
-        ("log_grande_usuario", "loc_nu"),
-        ("log_unid_oper", "loc_nu"),
-    ):
-        df = tables[name]
-        parts.append(df.join(city_ids, df[id_col] == city_ids["__id"], "left_semi").select(k))
-    for name, id_col in (
-        ("log_logradouro", "bai_nu_ini"),
-        ("log_grande_usuario", "bai_nu"),
-        ("log_unid_oper", "bai_nu"),
+    code = fold("cep").alias("code")
+    parts = [arrived[n].select(code) for n in CODED_TABLES if n in arrived]
+    for source, own_id, pointing in (
+        ("log_localidade", "loc_nu", CITY_IDS),
+        ("log_bairro", "bai_nu", NEIGHBOURHOOD_IDS),
     ):
-        df = tables[name]
-        parts.append(df.join(hood_ids, df[id_col] == hood_ids["__id"], "left_semi").select(k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        if source in arrived:
+            ids = arrived[source].select(F.col(own_id).alias("__id")).distinct()
+            for name, id_col in pointing.items():
+                rows = tables[name]
+                parts.append(rows.join(ids, rows[id_col] == ids["__id"], "left_semi").select(code))
+    return functools.reduce(DataFrame.unionByName, parts).distinct()

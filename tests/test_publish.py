@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cepdim import jobs
 from cepdim.plans import publish
 from cepdim.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA
-from cepdim.sources import delimited, store
+from cepdim.sources import delimited, ledger, store
 from cepdim.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -55,7 +55,7 @@ def test_backup_twice_adds_twice(spark, workdir, old_dim, old_backup):
     for r, n in old_dim.items():
         expected[r] += 2 * n
     assert rows(store.read(spark, backup)) == expected
-    assert rows(store.read(spark, dim)) == old_dim
+    assert rows(publish.read_dimension(spark, dim)) == old_dim
 
 
 def test_refresh_without_salt_writes_nothing(spark, workdir):
@@ -80,14 +80,14 @@ def test_resume_after_stop(spark, workdir, built, old_dim, old_backup, stop):
     with pytest.raises(publish.StoppedAfter):
         publish.refresh_dimension(spark, SF, dim, SALT, until=stop, **args)
     if stop != "replace":
-        assert rows(store.read(spark, dim)) == old_dim
+        assert rows(publish.read_dimension(spark, dim)) == old_dim
     final = rows(publish.refresh_dimension(spark, SF, dim, SALT, **args))
     assert final == built
     expected_backup = old_backup + old_dim
     assert rows(store.read(spark, backup)) == expected_backup
     lines = rows(delimited.split_legacy(delimited.read_legacy(spark, export)))
     exportable = rows(
-        delimited.classify_legacy(spark.createDataFrame(list(built.elements()), store.read(spark, dim).schema))
+        delimited.classify_legacy(spark.createDataFrame(list(built.elements()), DIMENSION_SCHEMA))
         .where(F.col("reason").isNull())
         .select(*DIMENSION_COLUMNS)
     )
@@ -116,7 +116,7 @@ def test_reload_refuses_malformed_month(spark, workdir, old_dim):
     )
     with pytest.raises(ValueError):
         publish.reload_from_files(spark, lines, dim)
-    assert rows(store.read(spark, dim)) == old_dim
+    assert rows(publish.read_dimension(spark, dim)) == old_dim
     good = lines.where(F.col("line_no") != 2)
     reloaded = rows(publish.reload_from_files(spark, good, dim))
     assert reloaded == Counter({("00000001", "BRA", "SP", 1, "A", "B", "Rua C", "tok"): 1})
@@ -167,7 +167,7 @@ def test_failed_staging_changes_nothing(spark, workdir, old_dim):
         publish.refresh_dimension(
             spark, sources, dim, SALT, backup_table=backup, staging_root=staging, run_id="bad"
         )
-    assert rows(store.read(spark, dim)) == old_dim
+    assert rows(publish.read_dimension(spark, dim)) == old_dim
     after = {n: store.versions(spark, os.path.join(staging, n)) for n in os.listdir(staging)}
     assert after == staged_before
 
@@ -181,7 +181,7 @@ def test_reload_without_export_month_keeps_dimension(spark, workdir, old_dim):
     )
     with pytest.raises(ValueError):
         publish.reload_from_files(spark, lines, dim)
-    assert rows(store.read(spark, dim)) == old_dim
+    assert rows(publish.read_dimension(spark, dim)) == old_dim
 
 
 def test_every_restore_takes_effect(spark, workdir, old_dim):
@@ -189,8 +189,8 @@ def test_every_restore_takes_effect(spark, workdir, old_dim):
     publish.refresh_dimension(spark, SF, dim, SALT, backup_table=backup, run_id="r1")
     for _ in range(2):
         publish.restore_from_backup(spark, backup, dim, "r1")
-        assert rows(store.read(spark, dim)) == old_dim
-        publish.publish_dimension(store.read(spark, dim).limit(3), dim)
+        assert rows(publish.read_dimension(spark, dim)) == old_dim
+        publish.publish_dimension(publish.read_dimension(spark, dim).limit(3), dim)
 
 
 def test_repeated_upsert_commits_nothing(spark, workdir):
@@ -215,10 +215,35 @@ def test_incremental_refresh_writes_only_changed_copies(spark, workdir):
     for wanted, written in [
         ([row] * 2 + [bare] * 2, 1),
         ([row] * 2 + [bare] + [other], 2),
-        ([row] * 4 + [bare] + [other], 2),
-        ([other], 5),
+        ([row] * 4 + [bare] + [other], 1),
+        ([other], 2),
     ]:
         assert rows(publish.apply_changes(spark, frame(wanted), table)) == Counter(wanted)
-        assert store.history(spark, table)[-1]["rows_written"] == written
-    store.compact(spark, table)
-    assert rows(store.read(spark, table)) == Counter([other])
+        assert store.history(spark, table)[-1].rows_written == written
+
+
+def test_history_counts_copies_and_earlier_versions_come_back(spark, workdir):
+    # Rows made up for the test; the second has NULLs.
+    row = ("01001000", "BRA", "SP", 1, "A", "B", "Rua C", "tok")
+    bare = ("01001001", "BRA", None, None, None, None, None, None)
+    table = os.path.join(workdir, "dim")
+
+    def frame(data):
+        return spark.createDataFrame(data, DIMENSION_SCHEMA)
+
+    publish.publish_dimension(frame([row] * 2500 + [bare]), table, tag="a")
+    publish.apply_changes(spark, frame([row] * 2300 + [bare] * 3), table, tag="b")
+    for _ in range(2):  # a run that is repeated counts once
+        publish.apply_changes(spark, frame([row] * 2300 + [bare] * 3), table, tag="c")
+    assert rows(publish.read_dimension(spark, table)) == {row: 2300, bare: 3}
+    assert rows(publish.restore_version(spark, table, 1, tag="d")) == {row: 2500, bare: 1}
+    publish.publish_dimension(frame([]), table, tag="e")
+    assert rows(publish.restore_version(spark, table, 2, tag="f")) == {row: 2300, bare: 3}
+    assert [tuple(r) for r in ledger.versions(spark, table).orderBy("version").collect()] == [
+        (1, "publish", "a", 2501, 0, 2501),
+        (2, "incremental", "b", 2, 200, 2303),
+        (3, "incremental", "c", 0, 0, 2303),
+        (4, "restore", "d", 200, 2, 2501),
+        (5, "publish", "e", 0, 2501, 0),
+        (6, "restore", "f", 2303, 0, 2303),
+    ]

@@ -18,7 +18,7 @@ from cepdim import jobs
 from cepdim.plans import sql_text
 from cepdim.plans.addresses import consolidate
 from cepdim.schemas import SOURCE_TABLES
-from cepdim.sources import store
+from cepdim.sources import ledger, store
 from cepdim.sources.tables import read_sources
 from cepdim.streaming import jobs as streaming
 from cepdim.streaming.sources import stream_table
@@ -100,17 +100,15 @@ def run_merge(spark, workdir, order):
         streaming.maintain_consolidation(
             streams, os.path.join(workdir, "state"), result, os.path.join(workdir, "ckpt")
         )
-    return rows(store.read(spark, result))
+    return rows(ledger.read(spark, result))
 
 
 def _landed(landing: str, table: str) -> bool:
     return os.path.isdir(os.path.join(landing, f"{table}.parquet"))
 
 
-def test_maintained_merge_ends_as_batch_merge(spark, workdir, tmp_path, monkeypatch):
+def test_maintained_merge_ends_as_batch_merge(spark, workdir, tmp_path):
     expected = rows(consolidate(read_sources(spark, SF)))
-    # Compact the accumulated tables after every batch, so compaction runs too.
-    monkeypatch.setattr(streaming, "COMPACT_AFTER_PARTS", 1)
     fallbacks_first = [
         ("log_localidade", "log_cpc", "log_grande_usuario", "log_unid_oper"),
         ("log_bairro",),
@@ -134,7 +132,7 @@ def test_maintained_merge_with_nothing_landed(spark, workdir):
     streaming.maintain_consolidation(
         streams, os.path.join(workdir, "state"), result, os.path.join(workdir, "ckpt")
     )
-    df = store.read(spark, result)
+    df = ledger.read(spark, result)
     assert df.count() == 0
     assert df.columns == ["cep", "pais", "uf", "cod_cidade", "cidade", "bairro", "rua"]
 
@@ -158,10 +156,9 @@ def test_small_batches_keep_lookups_and_other_codes(spark, workdir):
         streaming.maintain_consolidation(
             streams, os.path.join(workdir, "state"), result, os.path.join(workdir, "ckpt")
         )
-        assert rows(store.read(spark, result)) == rows(consolidate(read_sources(spark, landing)))
+        assert rows(ledger.read(spark, result)) == rows(consolidate(read_sources(spark, landing)))
         if table == "log_logradouro":
-            rewritten = store.history(spark, result)[-1]["buckets_rewritten"]
-            assert len(rewritten) < streaming.ADDRESS_BUCKETS
+            assert store.history(spark, result)[-1].rows_written < 10
 
 
 def test_a_second_stream_adds_its_rows(spark, workdir):
