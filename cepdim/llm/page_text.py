@@ -3,8 +3,9 @@
 Pages of a site repeat its frame: menus, notices, footers. Markup names most of
 it. For the rest, pages are sorted by address within their host, each is paired
 with the neighbour whose path is most like its own, and lines that both have in
-the same order are deleted. Lines inside an article element stay even when
-shared, since copied articles are still articles.
+the same order are deleted. A copy of a page is never its partner: copies share
+their article too. Lines inside an article element stay even when shared, since
+copied articles are still articles.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from cepdim.llm.alignment import common_in_order, label_occurrences
 
+# Pages with less text of their own than this, beside another page, are copies of it.
+OWN_PART = 0.2
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>",
@@ -133,28 +137,32 @@ def _line_keys(lines: list[str]) -> np.ndarray:
     return label_occurrences(hashes)
 
 
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
+def without_shared(lines: list[str], other: list[str]) -> list[str] | None:
     """``lines`` less those on a longest common subsequence with ``other``.
 
-    Lines stay when nothing else would be left: the pages are then copies.
+    None when less than a fifth of the text would be left: the pages are then copies.
     """
     if not lines or not other:
         return lines
     shared, _ = common_in_order(_line_keys(lines), _line_keys(other))
-    own = np.delete(np.arange(len(lines)), shared)
-    return [lines[i] for i in own] if len(own) else lines
+    own = [lines[i] for i in np.delete(np.arange(len(lines)), shared)]
+    return own if sum(map(len, own)) >= OWN_PART * sum(map(len, lines)) else None
 
 
 def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows arrive sorted by host and path; each page sees the one before and after it."""
 
     def finish(page, before, after):
-        near = [p for p in (before, after) if p and p["host"] == page["host"]]
         lines = page["lines"]
-        if near and not page["article"]:
-            best = max(near, key=lambda p: len(os.path.commonprefix([p["path"], page["path"]])))
-            lines = without_shared(lines, best["lines"])
-        return page["page_id"], page["url"], " ".join(lines)
+        near = [
+            p
+            for p in (before, after)
+            if p and p["host"] == page["host"] and p["path"] != page["path"]
+        ]
+        near.sort(key=lambda p: -len(os.path.commonprefix([p["path"], page["path"]])))
+        compared = (without_shared(lines, p["lines"]) for p in near if not page["article"])
+        own = next((left for left in compared if left is not None), lines)
+        return page["page_id"], page["url"], " ".join(own)
 
     before = page = None
     for batch in batches:
@@ -166,7 +174,10 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             )
             if page:
                 out.append(finish(page, before, after))
-            before, page = page, after
+                # Of pages fetched several times, the page before them stays the partner.
+                if (page["host"], page["path"]) != (host, path):
+                    before = page
+            page = after
         yield pd.DataFrame(out, columns=["page_id", "url", "text"], dtype=object)
     if page:
         last = [finish(page, before, None)]

@@ -143,22 +143,27 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda s, x: s + x), F.lit(0.0)))
 
 
-def language_references(counts: DataFrame, min_words: int) -> DataFrame:
-    """Typical shares of each language: the median over all its long enough documents."""
+def language_references(counts: DataFrame, min_words: int, min_documents: int) -> DataFrame:
+    """Typical shares of each language: the median over all its long enough documents.
+
+    The row without a language is over all documents; languages with fewer than
+    ``min_documents`` have none of their own.
+    """
 
     def medians(histogram: str, size: int) -> Column:
         return F.array(
             *[F.percentile_approx(_shares(F.col(histogram))[i], 0.5, 1000) for i in range(size)]
         )
 
-    return (
-        counts.where((F.col("n_words") >= min_words) & F.col("common").isNotNull())
-        .groupBy("lang")
-        .agg(
-            medians("classes", len(CLASSES) + 3).alias("usual_classes"),
-            medians("common", len(COMMON_WORDS["en"]) + 1).alias("usual_common"),
-        )
-    )
+    long_enough = counts.where(F.col("n_words") >= min_words)
+    usual = [
+        medians("classes", len(CLASSES) + 3).alias("usual_classes"),
+        medians("common", len(COMMON_WORDS["en"]) + 1).alias("usual_common"),
+    ]
+    each = long_enough.where("lang IS NOT NULL").groupBy("lang")
+    every = long_enough.agg(*usual).select(F.lit(None).cast("string").alias("lang"), "*")
+    enough = each.agg(*usual, F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    return enough.drop("n").unionByName(every)
 
 
 def judge_documents(
@@ -166,22 +171,28 @@ def judge_documents(
     max_class_distance: float = 0.2,
     max_word_distance: float = 0.5,
     min_words: int = 50,
+    min_documents: int = 100,
 ) -> DataFrame:
     """One row per document: its counts, distances, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks fewer than 20 words, or more than 30 % of words in
     repeated runs. The distances judge documents of at least ``min_words``
-    words in a language with a reference; others are kept unless the base rules
-    fail. Null texts count as empty; repeated rows are judged alike; columns
+    words; others are kept unless the base rules fail. Documents without a language,
+    or in one with fewer than ``min_documents`` of that length, are compared with all
+    documents. Common words count only in languages that have a list of them. Null texts count as empty; repeated rows are judged alike; columns
     other than ``doc_id``, ``text`` and ``lang`` are ignored.
     """
     counts = with_histograms(stored(document_counts(docs), "quality-counts"))
-    usual = stored(language_references(counts, min_words), "language-references")
-    judged = counts.join(F.broadcast(usual), "lang", "left").withColumns(
+    usual = stored(language_references(counts, min_words, min_documents), "language-references")
+    own = usual.where("lang IS NOT NULL")
+    every = usual.where("lang IS NULL").select(F.col("usual_classes").alias("all_classes"))
+    judged = counts.join(own, "lang", "left").crossJoin(every).withColumns(
         {
             "base_failed": (F.col("n_words") < 20)
             | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
-            "class_distance": distance(_shares(F.col("classes")), F.col("usual_classes")),
+            "class_distance": distance(
+                _shares(F.col("classes")), F.coalesce("usual_classes", "all_classes")
+            ),
             "word_distance": distance(_shares(F.col("common")), F.col("usual_common")),
         }
     )

@@ -36,21 +36,27 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PIECE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 # Strings that look random but identify something public.
 KNOWN = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
     r"|(sha(1|224|256|384|512)|md5)[-:=_].*"  # named digests
-    r"|[0-9+/_=-]+"  # numbers, dates and rulers
+    r"|[0-9+/_=.~-]+"  # numbers, dates and rulers
+    r"|(([A-Z]?[a-z]+|[A-Z]+)([+/_=.~-]+|$))+"  # words, of any language, and names made of them
+    r"|[vV]?[0-9]+(\.[0-9]+)++([.+-][A-Za-z0-9]{1,10})*"  # versions
     r"|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
     r"|[0-9a-fA-F]{128}"  # digests by length
 )
+# What may follow such a name: hex digits, or base 64 as long as a digest in it.
+DIGEST = re.compile(
+    r"[0-9a-fA-F-]+|[A-Za-z0-9+/_-]{22}==|[A-Za-z0-9+/_-]{27}=|[A-Za-z0-9+/_-]{43}="
+    r"|[A-Za-z0-9+/_-]{64}|[A-Za-z0-9+/_-]{86}=="
+)
 DIGEST_NAME = re.compile(r"(sha-?\d*|md5|digest|checksum|integrity|commit|etag|uuid)\W{0,3}$", re.I)
 # A link; its group is the host, which is public.
 LINK = re.compile(r"(?:https?://|www\.)(?:[^\s/?#@]*@)?([^\s/?#@]*)\S*", re.I)
 STEP = re.compile(r"[/=]")
-LEAST = 20  # characters of a string that is tested, as in PIECE
+LEAST = 16  # characters of a string that is tested, by default
 
 # The pattern that splits text before byte-pair merging, as the vocabulary expects it.
 SPLIT = (
@@ -58,6 +64,13 @@ SPLIT = (
 )
 
 
+@functools.cache
+def _pieces(least: int) -> re.Pattern:
+    """Strings of ``least`` characters or more; full stops at their ends belong to the sentence."""
+    first = "[A-Za-z0-9+/_=-]"
+    return re.compile(rf"(?<!{first}){first}[A-Za-z0-9+/_=.~-]{{{least - 1},}}(?<![.~])")
+
+
 @functools.cache
 def _encoding(vocabulary: str):
     import tiktoken
@@ -68,12 +81,12 @@ def _encoding(vocabulary: str):
 
 
 def _is_public(text: str, start: int, piece: str) -> bool:
-    return bool(KNOWN.fullmatch(piece) or DIGEST_NAME.search(text[max(0, start - 16) : start]))
+    if KNOWN.fullmatch(piece):
+        return True
+    return bool(DIGEST.fullmatch(piece) and DIGEST_NAME.search(text[max(0, start - 16) : start]))
 
 
 def _is_random(text: str, start: int, piece: str, vocabulary: str, ratio: float) -> bool:
-    if not (re.search(r"[0-9]", piece) and re.search(r"[A-Za-z]", piece)):
-        return False
     if _is_public(text, start, piece):
         return False
     return len(piece) < ratio * len(_encoding(vocabulary).encode_ordinary(piece))
@@ -89,8 +102,10 @@ def _disjoint(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _without(start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """What is left of a stretch of text, less disjoint ``cuts``, in parts long enough to judge."""
+def _without(
+    start: int, end: int, cuts: list[tuple[int, int]], least: int
+) -> list[tuple[int, int]]:
+    """What is left of a stretch of text, less disjoint ``cuts``, in parts of ``least`` or more."""
     parts = []
     for at in range(max(0, bisect.bisect(cuts, (start,)) - 1), len(cuts)):
         first, last = cuts[at]
@@ -98,10 +113,12 @@ def _without(start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[in
             break
         parts.append((start, first))
         start = max(start, last)
-    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= LEAST]
+    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= least]
 
 
-def secrets_of(text: str | None, vocabulary: str, ratio: float) -> list[tuple[int, int, str, int]]:
+def secrets_of(
+    text: str | None, vocabulary: str, ratio: float, least: int = LEAST
+) -> list[tuple[int, int, str, int]]:
     """``(start, rank of kind, kind, end)`` of each secret, in order.
 
     Positions count code points. Of a string that holds a secret found by form,
@@ -120,10 +137,10 @@ def secrets_of(text: str | None, vocabulary: str, ratio: float) -> list[tuple[in
     hosts = [m.span(1) for m in links]
     marks = [i.span() for m in links for i in STEP.finditer(text, *m.span())]
     cuts = _disjoint(by_form + hosts + marks)
-    for m in PIECE.finditer(text):
+    for m in _pieces(least).finditer(text):
         if _is_public(text, m.start(), m[0]):
             continue
-        for start, end in _without(m.start(), m.end(), cuts):
+        for start, end in _without(m.start(), m.end(), cuts, least):
             if _is_random(text, start, text[start:end], vocabulary, ratio):
                 found.append((start, 3, "random", end))
     return sorted(found)
@@ -134,13 +151,18 @@ def _vocabulary_file(path: str | None) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", vocabulary: str | None = None, ratio: float = 2.0
+    docs: DataFrame,
+    text: str = "text",
+    vocabulary: str | None = None,
+    ratio: float = 2.0,
+    least: int = LEAST,
 ) -> DataFrame:
     """Adds ``secrets``: the spans ``(start, rank, kind, end)`` found in each text.
 
     ``vocabulary`` is a tiktoken rank file (by default ``byte_bpe_50k.tiktoken``
-    in the folder that TOKENIZER_DIR names); strings with fewer than ``ratio``
-    characters per token count as random. Null and empty texts have no
+    in the folder that TOKENIZER_DIR names); strings of ``least`` characters or more with fewer
+    than ``ratio`` characters per token count as random. Known digests, identifiers, versions
+    and plain words do not, in any language. Texts are scanned whole, however long. Null and empty texts have no
     secrets; repeated rows are scanned alike; all other columns stay, and a
     column named ``secrets`` is replaced.
     """
@@ -148,7 +170,7 @@ def find_secrets(
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
         path = _vocabulary_file(vocabulary)
-        return pd.Series([secrets_of(t, path, ratio) for t in texts], dtype=object)
+        return pd.Series([secrets_of(t, path, ratio, least) for t in texts], dtype=object)
 
     return docs.withColumn("secrets", scan.asNondeterministic()(F.col(text)))
 
@@ -187,7 +209,11 @@ def _masked(text: str, spans: list[tuple[int, int, str, int]], mask: str) -> str
 
 
 def mask_secrets(
-    docs: DataFrame, mask: str = "[secret]", vocabulary: str | None = None, ratio: float = 2.0
+    docs: DataFrame,
+    mask: str = "[secret]",
+    vocabulary: str | None = None,
+    ratio: float = 2.0,
+    least: int = LEAST,
 ) -> DataFrame:
     """``docs`` with each secret in ``text`` (see ``find_secrets``) replaced by ``mask``.
 
@@ -199,7 +225,7 @@ def mask_secrets(
     @F.pandas_udf(StringType())
     def masked(texts: pd.Series) -> pd.Series:
         path = _vocabulary_file(vocabulary)
-        return texts.map(lambda t: _masked(t, secrets_of(t, path, ratio), mask), na_action="ignore")
+        return texts.map(lambda t: _masked(t, secrets_of(t, path, ratio, least), mask), na_action="ignore")
 
     rows = docs.select(F.struct("*").alias("row"))
     text = masked(F.col("row.text"))
