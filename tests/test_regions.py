@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import groupby
+from collections import Counter
+from itertools import combinations, groupby
 
 import pytest
 
@@ -111,6 +112,34 @@ def test_column_rules(spark):
     }
 
 
+@pytest.mark.parametrize("bucket_rows", [8, 100, 50_000])
+def test_column_rules_with_frequent_values(spark, bucket_rows):
+    rng = random.Random(3)
+    few, some = ["x", "y", None], [*range(12), None]
+    rows = [("all", rng.choice(few), rng.choice(some), rng.choice([None, str(i // 2), "z"])) for i in range(600)]
+    df = spark.createDataFrame(rows, "a string, b string, c int, d string")
+    got = {(r.determinant, r.dependent): tuple(r)[2:] for r in profile.column_dependencies(df, bucket_rows).collect()}
+    expected = {}
+    for size in (1, 2):
+        for d in combinations(range(4), size):
+            for c in {*range(4)} - {*d}:
+                values = {}
+                for r in rows:
+                    if all(r[i] is not None for i in d):
+                        values.setdefault(tuple(r[i] for i in d), Counter())[r[c]] += 1
+                n = sum(v.total() for v in values.values())
+                broken = n - sum(max(v.values()) for v in values.values())
+                expected[",".join("abcd"[i] for i in d), "abcd"[c]] = (n, len(values), broken)
+    assert got == expected
+
+
+def test_column_rules_do_not_copy_rows_per_rule(spark, capsys):
+    df = spark.range(10).selectExpr(*[f"id AS c{i}" for i in range(8)])
+    profile.column_dependencies(df).explain()
+    # An Expand node copies every row once per set of columns.
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_yearly_codes_within_five_percent(spark, workdir):
     path = data_dir("sf0.01")
     table = f"{workdir}/months"
