@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepdim.functions.text import fold
+from cepdim.sources.scratch import stored
 
 LEAST_SIMILARITY = 0.7
 STREET = ("cod_cidade", "rua")
@@ -30,9 +31,11 @@ def renamed_streets(old: DataFrame, new: DataFrame, least: float = LEAST_SIMILAR
     A street is a city and a folded street text; it is shown as its row that sorts first
     is spelled. Every pair with a trigram similarity of ``least`` or more is found.
     """
-    was, now = _coded_streets(old), _coded_streets(new)
-    gone = _names(was).join(_names(now), ["cod_cidade", "key"], "left_anti")
-    fresh = _names(now).join(_names(was), ["cod_cidade", "key"], "left_anti")
+    # Both are read several times below, and the new rows may be a whole build.
+    was = stored(_coded_streets(old), "old-streets")
+    now = stored(_coded_streets(new), "new-streets")
+    gone = stored(_names(was).join(now, ["cod_cidade", "key"], "left_anti"), "gone-streets")
+    fresh = stored(_names(now).join(was, ["cod_cidade", "key"], "left_anti"), "fresh-streets")
     alike = _candidates(gone, fresh, least).withColumn("same_code", F.lit(False))
 
     def codes(df: DataFrame, names: DataFrame, out: str) -> DataFrame:
@@ -61,33 +64,52 @@ def _names(streets: DataFrame) -> DataFrame:
 
 
 def _candidates(gone: DataFrame, fresh: DataFrame, least: float) -> DataFrame:
-    """Pairs that may reach the similarity: no pair that does is left out.
+    """Pairs that may reach the similarity: no pair of a city that does is left out.
 
     Each name's trigrams are put in one order, rarest first. Two names that share a part
     ``least`` of them must then share one among their first few, so only names that meet
-    in such a rare trigram, and differ little in length, are compared.
+    in such a rare trigram are looked at. In a large city these are still many. Where the
+    trigram stands in both names and how far their bitmaps differ rule out nearly all of
+    them, so that few texts are compared.
     """
     both = gone.select(*STREET, F.lit("old").alias("side")).union(
         fresh.select(*STREET, F.lit("new"))
     )
-    grams = both.withColumn("grams", trigrams(fold("rua"))).select(
-        *STREET, "side", F.size("grams").alias("n"), F.explode("grams").alias("gram")
-    )
-    uses = grams.groupBy("gram").agg(F.count("*").alias("uses"))
-    ordered = grams.join(uses, "gram").groupBy(*STREET, "side", "n").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("grams")
+    grams = both.select(*STREET, "side", F.explode(trigrams(fold("rua"))).alias("gram"))
+    # Each trigram sets one of 128 bits.
+    place = F.pmod(F.xxhash64("gram"), F.lit(128)).cast("int").alias("place")
+    uses = grams.groupBy("gram").agg(F.count("*").alias("uses")).select("*", place)
+    # There are few different trigrams. Once they are stored, Spark knows it and need not
+    # shuffle every name's trigrams to join them.
+    uses = stored(uses, "trigram-uses")
+    bits = [F.when(F.floor(F.col("place") / 64) == half, F.expr("shiftleft(1L, place % 64)")) for half in (0, 1)]
+    ordered = (
+        grams.join(uses, "gram")
+        .withColumns({f"bits{half}": b for half, b in enumerate(bits)})
+        .groupBy(*STREET, "side")
+        .agg(
+            F.count("*").alias("n"),
+            *[F.coalesce(F.bit_or(f"bits{half}"), F.lit(0)).alias(f"bits{half}") for half in (0, 1)],
+            F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("grams"),
+        )
     )
     # The small amount keeps rounding from cutting a trigram too many.
     must_share = F.ceil(F.col("n") * least - 1e-9).cast("int")
-    first = F.slice("grams", F.lit(1), F.col("n") - must_share + 1)
-    rare = ordered.select(*STREET, "side", "n", F.explode(first).alias("g"))
+    first = F.slice("grams.gram", F.lit(1), (F.col("n") - must_share + 1).cast("int"))
+    rare = ordered.select(*STREET, "side", "n", "bits0", "bits1", F.posexplode(first).alias("at", "gram"))
 
     def side(name: str) -> DataFrame:
         rows = rare.where(F.col("side") == name)
-        return rows.select(
-            "cod_cidade", F.col("g.gram").alias("gram"), F.col("rua").alias(f"{name}_rua"), F.col("n").alias(f"{name}_n")
-        )
+        own = [F.col(c).alias(f"{name}_{c}") for c in ("rua", "n", "bits0", "bits1", "at")]
+        return rows.select("cod_cidade", "gram", *own)
 
-    near = (F.least("old_n", "new_n") + 1e-9) >= F.greatest("old_n", "new_n") * least
+    total = F.col("old_n") + F.col("new_n")
+    left = F.least(F.col("old_n") - F.col("old_at"), F.col("new_n") - F.col("new_at"))
+    differ = sum(
+        F.bit_count(F.col(f"old_bits{half}").bitwiseXOR(F.col(f"new_bits{half}"))) for half in (0, 1)
+    )
+    near = (left + 1e-9 >= total * least / (1 + least)) & (
+        differ <= total * (1 - least) / (1 + least) + 1e-9
+    )
     met = side("old").join(side("new"), ["cod_cidade", "gram"]).where(near)
     return met.select("cod_cidade", "old_rua", "new_rua").distinct()

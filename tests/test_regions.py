@@ -95,6 +95,21 @@ def test_renamed_streets_by_name_or_code(spark):
     }
 
 
+def test_few_pairs_of_a_large_city_are_compared(spark):
+    # Names made up for the test: many share a rare trigram, few are alike.
+    rng = random.Random(5)
+    names = ["Rua " + "".join(rng.choice("bdfglmnprst") + rng.choice("aeiou") for _ in range(8)) for _ in range(800)]
+    old = [(1, name) for name in names[:400]]
+    new = [(1, name) for name in names[400:]] + [(1, name + "s") for name in names[:40]]
+    gone, fresh = (spark.createDataFrame(rows, "cod_cidade int, rua string") for rows in (old, new))
+    pairs = {(r.old_rua, r.new_rua) for r in renamed._candidates(gone, fresh, 0.7).collect()}
+    grams = {name: {name.lower()[i : i + 3] for i in range(len(name) - 2)} for _, name in old + new}
+    alike = {
+        (a, b) for _, a in old for _, b in new if len(grams[a] & grams[b]) >= 0.7 * len(grams[a] | grams[b])
+    }
+    assert len(alike) >= 40 and alike <= pairs and len(pairs) < 2 * len(alike)
+
+
 def test_column_rules(spark):
     rows = [("x", 1, "a"), ("x", 1, "a"), ("x", 2, None), ("y", 2, None), (None, 3, "b")]
     df = spark.createDataFrame(rows, "n string, id int, `of it` string")
