@@ -1,7 +1,7 @@
 """Licence notices in text, by a trained paragraph classifier.
 
 A logistic regression on word pairs, trained on fragments of well-known notices
-and on ordinary paragraphs, names the licence family of a paragraph. A
+and on all ordinary paragraphs, names the licence family of a paragraph. A
 prediction stands when it is surer than the classifier ever is about ordinary
 paragraphs it has not seen, and when the paragraph's words match the family's
 notice. Everything runs on Spark's own functions and its DataFrame-based
@@ -10,7 +10,10 @@ learning library.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import json
+import math
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,46 +139,80 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _read_paragraphs(docs: DataFrame, known: list, least_match: float) -> DataFrame:
+    """``doc_id, paragraph, mention, n_terms, terms, ordinary`` of every paragraph.
+
+    ``terms`` keeps only terms that an example in ``known`` has; ``n_terms`` counts all.
+    """
+    vocabulary = sorted({t for r in known for t in r.terms})
+    stated = [r.terms for r in known if r.family != NONE]
+    # A paragraph that holds most of a notice lacks few of its terms, so it has one of any few
+    # and one more. Of a notice's terms the longest are the rarest.
+    telling = set()
+    for terms in stated:
+        lacking = len(terms) - math.ceil(least_match * len(terms))
+        telling.update(sorted(terms, key=len, reverse=True)[: lacking + 1])
+    notices = F.from_json(F.lit(json.dumps(stated)), "array<array<string>>")
+    holds = F.exists("terms", lambda t: t.isin(sorted(telling))) & F.exists(
+        notices, lambda n: F.size(F.array_intersect(n, "terms")) >= least_match * F.size(n)
+    )
+    read = let(
+        _terms(F.col("text")),
+        lambda terms: F.struct(
+            F.size(terms).alias("n_terms"),
+            F.filter(terms, lambda t: t.isin(vocabulary)).alias("terms"),
+        ),
+    )
+    return (
+        paragraphs(docs)
+        .select("doc_id", "paragraph", F.col("text").rlike(MENTION).alias("mention"), read.alias("read"))
+        .select("doc_id", "paragraph", "mention", "read.*")
+        # A paragraph that holds most of a notice is not ordinary, whatever its words.
+        .withColumn("ordinary", ~F.col("mention") & ~holds)
+    )
+
+
 def scan_licenses(
-    docs: DataFrame, max_ordinary: int = 2000, least_match: float = 0.6
+    docs: DataFrame, ordinary_weight: float = 1500.0, least_match: float = 0.6
 ) -> DataFrame:
     """``doc_id, paragraph, family, probability, match`` of paragraphs that state or mention a licence.
 
     Every paragraph is classified. ``family`` of a mention is ``unknown`` when the classifier is no surer than about ordinary
     paragraphs, or when less than ``least_match`` of the notice's or the
-    paragraph's terms agree. At most ``max_ordinary`` paragraphs of ``docs`` are
-    used as ordinary examples. Null and empty texts have no paragraphs; repeated
-    rows are scanned alike; other columns are ignored.
+    paragraph's terms agree. Every ordinary paragraph of ``docs`` is an example
+    for the classifier and counts for how sure it must be. Each weighs as much as
+    an example of a notice, but all together at most ``ordinary_weight`` times
+    that, so that notices are not outweighed in large corpora. Null and empty
+    texts have no paragraphs; repeated rows are scanned alike; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     known = stored(_examples(spark), "licence-examples")
-    ordinary = stored(
-        docs.where(~F.col("text").rlike(MENTION) & (F.length("text") > 0))
-        .select(F.lit(NONE).alias("family"), _terms(F.substring_index("text", "\n", 1)).alias("terms"))
-        .limit(max_ordinary),
-        "ordinary-paragraphs",
+    examples = known.collect()
+    counter = CountVectorizerModel.from_vocabulary(
+        sorted({t for r in examples for t in r.terms}), "terms", "features"
     )
-    # A paragraph that holds most of a notice is not ordinary, whatever its words.
-    stated = known.where(F.col("family") != NONE).agg(F.collect_list("terms").alias("stated"))
-    holds = F.exists(
-        "stated", lambda n: F.size(F.array_intersect(n, "terms")) >= least_match * F.size(n)
+    counter.setBinary(True)
+    found = stored(
+        counter.transform(_read_paragraphs(docs, examples, least_match)), "licence-paragraphs"
     )
-    ordinary = ordinary.crossJoin(F.broadcast(stated)).where(~holds).drop("stated")
+    ordinary = found.where("ordinary")
     families = [NONE, *NOTICES]
     index = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    terms = [r.term for r in known.select(F.explode("terms").alias("term")).distinct().collect()]
-    counter = CountVectorizerModel.from_vocabulary(sorted(terms), "terms", "features")
-    counter.setBinary(True)
-    held = F.pmod(F.xxhash64("terms"), F.lit(4)) == 0
-    training = counter.transform(known.union(ordinary.where(~held)).withColumn("label", index))
-    model = LogisticRegression(maxIter=25, regParam=0.01, family="multinomial").fit(
-        training.select("label", "features")
-    )
+    notices = counter.transform(known).select(index.alias("label"), "features", F.lit(1.0).alias("weight"))
+    weight = min(1.0, ordinary_weight / max(ordinary.count(), 1))
+
+    def trained(rows: DataFrame) -> LogisticRegressionModel:
+        plain = rows.select(F.lit(0.0).alias("label"), "features", F.lit(weight).alias("weight"))
+        regression = LogisticRegression(
+            maxIter=25, regParam=0.01, family="multinomial", weightCol="weight"
+        )
+        return regression.fit(notices.union(plain))
 
-    def classified(rows: DataFrame) -> DataFrame:
+    def classified(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
         chances = vector_to_array("probability")
         return (
-            model.transform(counter.transform(rows))
+            model.transform(rows)
             .withColumn("chances", F.slice(chances, 2, len(NOTICES)))
             .withColumn("chance", F.array_max("chances"))
             .withColumn(
@@ -187,25 +224,26 @@ def scan_licenses(
             )
         )
 
-    unseen = classified(ordinary.where(held).drop("family"))
-    unsure = unseen.agg(F.percentile("chance", 0.99)).first()[0] or 0.0
-    found = paragraphs(docs).select(
-        "doc_id",
-        "paragraph",
-        F.col("text").rlike(MENTION).alias("mention"),
-        _terms(F.col("text")).alias("terms"),
+    # Each half of the documents is judged by a classifier that has only seen the other half.
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    unseen = classified(trained(ordinary.where(~half)), ordinary.where(half)).union(
+        classified(trained(ordinary.where(half)), ordinary.where(~half))
     )
-    notices = known.where(F.col("family") != NONE).groupBy("family").agg(
+    # Rounded up, so that few different values are counted however many paragraphs there are.
+    unsure = unseen.agg(F.percentile(F.ceil(F.col("chance") * 10_000), 0.99)).first()[0] or 0.0
+    surer = F.col("chance") > max(unsure / 10_000, 0.3)
+    by_family = known.where(F.col("family") != NONE).groupBy("family").agg(
         F.collect_list("terms").alias("notices")
     )
     common = F.transform(
         "notices",
-        lambda n: F.size(F.array_intersect(n, "terms")) / F.least(F.size(n), F.size("terms")),
+        lambda n: F.size(F.array_intersect(n, "terms")) / F.least(F.size(n), F.col("n_terms")),
     )
-    sure = (F.col("chance") > max(unsure, 0.3)) & (F.col("match") >= least_match)
+    sure = surer & (F.col("match") >= least_match)
     return (
-        classified(found)
-        .join(F.broadcast(notices), "family")
+        classified(trained(ordinary), found)
+        .where(F.col("mention") | surer)
+        .join(F.broadcast(by_family), "family")
         .withColumn("match", F.array_max(common))
         .where(F.col("mention") | sure)
         .select(

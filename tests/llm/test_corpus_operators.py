@@ -304,6 +304,13 @@ def test_licenses_without_common_licence_words(spark):
     assert {r.doc_id: r.family for r in found} == dict(enumerate(stated.values()))
 
 
+def test_licenses_learn_from_every_ordinary_paragraph(spark):
+    plain = [" ".join(prose(i, 20)) + "\nFree of charge, to any person." for i in range(300)]
+    texts = [*plain, "Released under the MIT License.", "Veröffentlicht unter der MIT-Lizenz."]
+    found = licenses.scan_licenses(docs(spark, *texts)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(300, 0, "mit"), (301, 0, "mit")}
+
+
 def test_quality_scores_on_held_out_documents(spark):
     good = [" ".join(prose(i, 60)) + "." for i in range(150)]
     bad = ["!! ".join(prose(i, 60)).upper() for i in range(150)]
