@@ -93,6 +93,15 @@ def exclude_covered(
     return left.join(covered, k, "left_anti").select(*df.columns)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The same rows, dealt out in partitions of limited size.
+
+    A partition that one frequent row fills is split, so equal rows need not meet.
+    """
+    dealt = df.withColumn("__dealt", F.hash(*df.columns)).hint("rebalance", "__dealt")
+    return dealt.select(*df.columns)
+
+
 def distinct_rows(
     df: DataFrame, compare: str = FOLDED, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -103,10 +112,13 @@ def distinct_rows(
     comparing columns in order, so the surviving spelling is deterministic.
     Both are aggregations with a map-side partial step, so a value repeated
     in a third of all rows is collapsed before the shuffle.
+
+    The partial step of ``exact`` keeps distinct rows in memory, and a task may
+    read one very large file, so its rows are dealt out first.
     """
     columns = list(columns or df.columns)
     if _check_compare(compare) == EXACT:
-        return df.select(*columns).distinct()
+        return spread(df.select(*columns)).distinct()
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     keys = [(fold(c) if c in text else F.col(c)).alias(f"__g{i}") for i, c in enumerate(columns)]
     first = F.min(F.struct(*[F.col(c) for c in columns])).alias("__first")

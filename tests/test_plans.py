@@ -20,6 +20,13 @@ def test_merge_has_no_product_and_no_python(spark):
     assert "Window" not in plan
 
 
+def test_exact_merge_deals_rows_out_before_it_hashes_them(spark):
+    plan = plan_text(jobs.consolidate_addresses_exact(spark, data_dir("sf0.001")))
+    after_dealing, before_dealing = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert after_dealing.count("HashAggregate(") == 2 and "Union" not in after_dealing
+    assert "Union" in before_dealing
+
+
 def test_dimension_has_one_python_step(spark):
     plan = plan_text(jobs.build_postal_dimension(spark, data_dir("sf0.001"), SALT))
     assert plan.count("ArrowEvalPython") == 1
