@@ -381,15 +381,15 @@ def _text_groups(worded: DataFrame, firsts: DataFrame, least: float) -> DataFram
         ),
         "likely-pairs",
     )
-    links = aligned(tried)
-    groups = stored(connected_components(links), "text-groups")
+    groups = stored(connected_components(aligned(tried)), "text-groups")
     for more_than, best in ((WINDOW, True), (0, False)):
         rest = apart(groups, more_than, best).join(tried, ["a", "b"], "left_anti")
         rest = stored(rest, "likely-pairs")
         more = aligned(rest)
         if not more.isEmpty():
-            tried, links = tried.union(rest), links.union(more)
-            groups = stored(connected_components(links), "text-groups")
+            tried = tried.union(rest)
+            # Groups found so far stand for their links.
+            groups = stored(connected_components(groups.toDF("a", "b").union(more)), "text-groups")
     return groups
 
 
