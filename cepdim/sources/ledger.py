@@ -58,7 +58,10 @@ def replace(rows: DataFrame, table: str, tag: str | None = None, **commit) -> in
 
 
 def append(changes: DataFrame, table: str, tag: str | None = None, operation="append") -> None:
-    """Appends changes in one commit. None at all are committed only under a ``tag``."""
+    """Appends changes in one commit. None at all are committed only under a ``tag``.
+
+    ``changes`` hold each row once, as :func:`net` gives them.
+    """
     part = store.write_part(changes, table)
     if part[1] or tag is not None:
         store.append(changes, table, tag=tag, part=part, operation=operation)
@@ -69,24 +72,37 @@ def versions(spark: SparkSession, table: str) -> DataFrame:
 
     ``rows_added`` and ``rows_removed`` count copies gained and lost against the version
     before. Each part of the data is read once for the version that brought it and once
-    for a version that no longer has it, however many versions lie between.
+    for a version that no longer has it, however many versions lie between. Only versions
+    that differ by several parts have their rows compared: a part alone holds each row
+    once, or only adds rows.
     """
     history = store.history(spark, table)
-    steps, before = [], set()
+    single, several, before = [], [], set()
     for v in history:
-        steps += [(part.rsplit("/", 1)[1], v.version, 1) for part in {*v.parts} - before]
+        steps = [(part.rsplit("/", 1)[1], v.version, 1) for part in {*v.parts} - before]
         steps += [(part.rsplit("/", 1)[1], v.version, -1) for part in before - {*v.parts}]
+        (single if len(steps) == 1 else several).extend(steps)
         before = {*v.parts}
     runs = [(v.version, v.operation, v.tag) for v in history]
     every = sorted({part for v in history for part in v.parts})
     data = store.read_parts(spark, table, history[-1].schema, every)
     columns = [c for c in data.columns if c != COPIES]
     part = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
-    changed = (
-        data.select("*", part.alias("__part"))
-        .join(spark.createDataFrame(steps, "__part string, version bigint, __sign int"), "__part")
-        .groupBy("version", *columns)
-        .agg(F.sum(F.col(COPIES) * F.col("__sign")).alias("n"))
+
+    def changed(steps: list[tuple[str, int, int]]) -> DataFrame:
+        # A few rows, sent to the data: a join by part would bring all rows of a part to one task.
+        listed = spark.createDataFrame(steps, "__part string, version bigint, __sign int")
+        return (
+            data.select("*", part.alias("__part"))
+            .join(F.broadcast(listed), "__part")
+            .withColumn("n", F.col(COPIES) * F.col("__sign"))
+        )
+
+    compared = changed(several).groupBy("version", *columns).agg(F.sum("n").alias("n"))
+    counts = (
+        changed(single)
+        .select("version", "n")
+        .union(compared.select("version", "n"))
         .groupBy("version")
         .agg(
             F.sum(F.greatest("n", F.lit(0))).alias("rows_added"),
@@ -94,7 +110,7 @@ def versions(spark: SparkSession, table: str) -> DataFrame:
         )
     )
     listed = spark.createDataFrame(runs, "version bigint, operation string, run_tag string")
-    every_run = listed.join(changed, "version", "left").na.fill(0, ["rows_added", "rows_removed"])
+    every_run = listed.join(counts, "version", "left").na.fill(0, ["rows_added", "rows_removed"])
     # One row per run, so the running total is over a short list.
     return every_run.withColumn(
         "row_count", F.expr("sum(rows_added - rows_removed) OVER (ORDER BY version)")

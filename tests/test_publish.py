@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -247,3 +248,21 @@ def test_history_counts_copies_and_earlier_versions_come_back(spark, workdir):
         (5, "publish", "e", 0, 2501, 0),
         (6, "restore", "f", 2303, 0, 2303),
     ]
+
+
+def test_history_does_not_gather_the_rows_of_a_part(spark, workdir):
+    # Rows made up for the test.
+    row = ("01001000", "BRA", "SP", 1, "A", "B", "Rua C", "tok")
+    table = os.path.join(workdir, "dim")
+    for tag, copies in (("a", 2), ("b", 5)):
+        publish.publish_dimension(spark.createDataFrame([row] * copies, DIMENSION_SCHEMA), table, tag=tag)
+    history = ledger.versions(spark, table)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for parts too large to send
+    try:
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt_by = re.findall(r"hashpartitioning\((\w+)", plan)
+    assert dealt_by and "__part" not in dealt_by
+    assert [(r.rows_added, r.rows_removed) for r in history.orderBy("version").collect()] == [(2, 0), (3, 0)]
