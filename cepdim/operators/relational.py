@@ -84,13 +84,25 @@ def exclude_covered(
     A NULL key on either side matches nothing, so NULL keys of ``df`` pass;
     filter them first with :func:`with_code` where they must go.
 
-    The covering keys are made distinct first, with a map-side partial step, so
-    a key that very many covering rows share is one row in the join.
+    The covering keys are made distinct first, so a key that very many covering rows
+    share is one row in the join. The join is an outer one because Catalyst copies an
+    anti join, with all covering keys, into every branch of a union.
     """
     k = "__code"
     left = df.select("*", comparison_key(key, compare).alias(k))
-    covered = covering.select(comparison_key(covering_key, compare).alias(k)).distinct()
-    return left.join(covered, k, "left_anti").select(*df.columns)
+    codes = covering.select(comparison_key(covering_key, compare).alias(k)).where(F.col(k).isNotNull())
+    covered = scatter(codes, k).distinct().withColumn("__covered", F.lit(True))
+    return left.join(covered, k, "left").where(F.col("__covered").isNull()).select(*df.columns)
+
+
+def scatter(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """The same rows, those with equal keys together, in all of the session's shuffle partitions.
+
+    Spark merges partitions until they hold some 64 compressed MB, which may be millions
+    of short rows for one task to sort or hash. It leaves a requested number as it is.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepdim.functions.text import fold, is_well_formed_code
-from cepdim.operators.relational import FOLDED, comparison_key, keep_top_rank
+from cepdim.operators.relational import FOLDED, comparison_key, keep_top_rank, scatter
 from cepdim.schemas import ADDRESS_COLUMNS
 
 Tables = Mapping[str, DataFrame]
@@ -176,12 +176,9 @@ def folded_duplicate_groups(exact_addresses: DataFrame) -> DataFrame:
     Input: the byte-exact merge. Per group of at least two distinct rows,
     the row the folded merge keeps (first byte-wise) and how many variants.
     """
-    distinct = exact_addresses.distinct()
-    keys = [
-        (fold(c) if c != "cod_cidade" else F.col(c)).alias(f"__g{i}")
-        for i, c in enumerate(ADDRESS_COLUMNS)
-    ]
-    groups = distinct.groupBy(*keys).agg(
+    keys = [fold(c) if c != "cod_cidade" else F.col(c) for c in ADDRESS_COLUMNS]
+    distinct = scatter(exact_addresses.distinct(), *keys)
+    groups = distinct.groupBy(*[k.alias(f"__g{i}") for i, k in enumerate(keys)]).agg(
         F.min(F.struct(*ADDRESS_COLUMNS)).alias("__first"),
         F.count(F.lit(1)).alias("variants"),
     )

@@ -6,6 +6,7 @@ import pytest
 
 from cepdim import jobs
 from cepdim.plans import sql_text, statements
+from cepdim.plans.diagnostics import folded_duplicate_groups
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_over, rows_of, sql_rows
 
@@ -57,6 +58,19 @@ def test_salted_matches_sql(spark, folder, name, job, sql):
     assert_same_rows(rows_of(job(spark, path, SALT)), sql_rows(duckdb_over(path), sql(SALT)))
 
 
+def test_folded_groups_stay_in_all_partitions(spark):
+    spellings = ("Rua Bela", "RUA BELA", "Rua Bela ", "Rua Bela")
+    rows = [(f"{i:08}", "BRA", "SP", i, None, None, s) for i in range(200) for s in spellings[i % 2 * 3 :]]
+    addresses = spark.createDataFrame(
+        rows, "cep string, pais string, uf string, cod_cidade int, cidade string, bairro string, rua string"
+    )
+    parts = folded_duplicate_groups(addresses).rdd.map(tuple).glom().collect()
+    assert sorted(r for part in parts for r in part) == [
+        (f"{i:08}", "BRA", "SP", i, None, None, "RUA BELA", 3) for i in range(0, 200, 2)
+    ]
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_approx_distinct_within_five_percent(spark, folder):
     path = data_dir(folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cepdim import jobs
+from cepdim.operators.relational import exclude_covered
 from cepdim.plans import sql_text, statements
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_over, rows_of, sql_rows
@@ -64,6 +65,15 @@ def test_sort_merge_plans_give_same_rows(no_broadcast, folder, name, job, sql):
     assert_same_rows(rows_of(df), sql_rows(duckdb_over(path), sql()))
 
 
+def test_covering_codes_stay_in_all_partitions(no_broadcast):
+    spark = no_broadcast
+    rows = spark.createDataFrame([(str(i),) for i in range(1000)], "cep string")
+    covering = spark.createDataFrame([(f"{i} ",) for i in range(0, 1000, 2)] + [(None,)], "cep string")
+    parts = exclude_covered(rows, covering).rdd.map(lambda r: r.cep).glom().collect()
+    assert sorted(int(cep) for part in parts for cep in part) == list(range(1, 1000, 2))
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_hot_city_with_skew_splitting(no_broadcast, workdir):
     import os
     import shutil
